@@ -1,0 +1,4 @@
+-- Scorer totals over all editions per player and team, ranked.
+SELECT player, team, count(*) AS editions, CAST(sum(goals) AS BIGINT) AS goals,
+       row_number() OVER (ORDER BY sum(goals) DESC, player ASC NULLS LAST, team ASC NULLS LAST) AS overall_rank
+FROM top_scorers GROUP BY player, team

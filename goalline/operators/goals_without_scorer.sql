@@ -1,0 +1,3 @@
+-- Goal events without a scorer.
+SELECT edition_id, position, side, goal_index, goal_key, team, minute_raw, is_owngoal
+FROM staged_goals WHERE scorer IS NULL

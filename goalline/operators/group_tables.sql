@@ -1,0 +1,10 @@
+-- Group tables with signed difference and qualification flags.
+SELECT edition_id, year, match_group AS "group", position, team, played, won, drawn, lost,
+       goal_difference,
+       CASE WHEN goal_difference IS NULL THEN 'null'
+            WHEN goal_difference > 0 THEN '+' || CAST(goal_difference AS VARCHAR)
+            ELSE CAST(goal_difference AS VARCHAR) END AS gd_text,
+       points,
+       coalesce(year = 2026 AND position <= 2, false) AS qualified,
+       coalesce(year = 2026 AND position = 2, false) AS cutline
+FROM standings ORDER BY edition_id, match_group NULLS LAST, position

@@ -1,0 +1,20 @@
+-- The nineteen not-null rules.
+SELECT 'raw_editions' AS relation, 'edition_id' AS "column", count(*) FILTER (WHERE edition_id IS NULL) AS failures FROM raw_editions
+UNION ALL SELECT 'raw_editions', 'payload', count(*) FILTER (WHERE payload IS NULL) FROM raw_editions
+UNION ALL SELECT 'staged_matches', 'match_key', count(*) FILTER (WHERE match_key IS NULL) FROM staged_matches
+UNION ALL SELECT 'staged_matches', 'team1', count(*) FILTER (WHERE team1 IS NULL) FROM staged_matches
+UNION ALL SELECT 'staged_matches', 'team2', count(*) FILTER (WHERE team2 IS NULL) FROM staged_matches
+UNION ALL SELECT 'staged_matches', 'stage', count(*) FILTER (WHERE stage IS NULL) FROM staged_matches
+UNION ALL SELECT 'staged_goals', 'goal_key', count(*) FILTER (WHERE goal_key IS NULL) FROM staged_goals
+UNION ALL SELECT 'staged_goals', 'scorer', count(*) FILTER (WHERE scorer IS NULL) FROM staged_goals
+UNION ALL SELECT 'tournament_names', 'edition_id', count(*) FILTER (WHERE edition_id IS NULL) FROM tournament_names
+UNION ALL SELECT 'standings', 'position', count(*) FILTER (WHERE position IS NULL) FROM standings
+UNION ALL SELECT 'standings', 'team', count(*) FILTER (WHERE team IS NULL) FROM standings
+UNION ALL SELECT 'standings', 'points', count(*) FILTER (WHERE points IS NULL) FROM standings
+UNION ALL SELECT 'top_scorers', 'player', count(*) FILTER (WHERE player IS NULL) FROM top_scorers
+UNION ALL SELECT 'top_scorers', 'goals', count(*) FILTER (WHERE goals IS NULL) FROM top_scorers
+UNION ALL SELECT 'scoring_trends', 'edition_id', count(*) FILTER (WHERE edition_id IS NULL) FROM scoring_trends
+UNION ALL SELECT 'scoring_trends', 'goals_per_match', count(*) FILTER (WHERE goals_per_match IS NULL) FROM scoring_trends
+UNION ALL SELECT 'knockout_upsets', 'winner', count(*) FILTER (WHERE winner IS NULL) FROM knockout_upsets
+UNION ALL SELECT 'knockout_upsets', 'loser', count(*) FILTER (WHERE loser IS NULL) FROM knockout_upsets
+UNION ALL SELECT 'team_records', 'team', count(*) FILTER (WHERE team IS NULL) FROM team_records

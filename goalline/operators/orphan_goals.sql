@@ -1,0 +1,3 @@
+-- Goals whose match key has no staged match.
+SELECT goal_key, edition_id, match_key FROM staged_goals g
+WHERE match_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staged_matches m WHERE m.match_key = g.match_key)

@@ -1,0 +1,6 @@
+-- The twelve winningest teams.
+SELECT team, tournaments, played, won, drawn, lost,
+       CAST(floor(win_rate * 100 + 0.5) AS BIGINT) AS win_pct,
+       row_number() OVER (ORDER BY won DESC, played DESC, team NULLS LAST) = 1 AS is_leader
+FROM (SELECT * FROM team_records ORDER BY won DESC, played DESC, team NULLS LAST LIMIT 12)
+ORDER BY won DESC, played DESC, team NULLS LAST

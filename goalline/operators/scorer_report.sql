@@ -1,0 +1,3 @@
+-- The live edition's scorer panel.
+SELECT scorer_rank AS "rank", player, team, goals, scorer_rank = 1 AS is_leader
+FROM top_scorers WHERE edition_id = 4000000001 AND scorer_rank <= 10 ORDER BY scorer_rank

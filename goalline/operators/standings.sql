@@ -1,0 +1,16 @@
+-- Group tables per edition, group and team.
+SELECT edition_id, year, match_group, team, played, won, drawn, lost, goals_for, goals_against,
+       goal_difference, points,
+       row_number() OVER (PARTITION BY edition_id, match_group
+                          ORDER BY points DESC NULLS LAST, goal_difference DESC NULLS LAST,
+                                   goals_for DESC NULLS LAST, team ASC NULLS LAST) AS position
+FROM (SELECT edition_id, year, match_group, team, count(*) AS played,
+             count(*) FILTER (WHERE result = 'win') AS won,
+             count(*) FILTER (WHERE result = 'draw') AS drawn,
+             count(*) FILTER (WHERE result = 'loss') AS lost,
+             CAST(sum(goals_for) AS BIGINT) AS goals_for,
+             CAST(sum(goals_against) AS BIGINT) AS goals_against,
+             CAST(sum(goals_for) - sum(goals_against) AS BIGINT) AS goal_difference,
+             CAST(sum(points) AS BIGINT) AS points
+      FROM team_match_results WHERE stage = 'group'
+      GROUP BY edition_id, year, match_group, team)

@@ -1,0 +1,4 @@
+-- The live edition's group tables.
+SELECT match_group AS "group", position, team, played, won, drawn, lost, goals_for,
+       goals_against, goal_difference, points
+FROM standings WHERE edition_id = 4000000001 ORDER BY match_group NULLS LAST, position

@@ -1,0 +1,6 @@
+-- Scorer leaderboard per edition, own goals excluded.
+SELECT edition_id, year, player, team, goals,
+       row_number() OVER (PARTITION BY edition_id
+                          ORDER BY goals DESC, player ASC NULLS LAST, team ASC NULLS LAST) AS scorer_rank
+FROM (SELECT edition_id, year, scorer AS player, team, count(*) AS goals
+      FROM staged_goals WHERE NOT is_owngoal GROUP BY edition_id, year, scorer, team)

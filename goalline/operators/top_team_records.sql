@@ -1,0 +1,2 @@
+-- The 50 teams with most wins.
+SELECT * FROM team_records ORDER BY won DESC, played DESC, team NULLS LAST LIMIT 50

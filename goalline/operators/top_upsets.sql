@@ -1,0 +1,8 @@
+-- The 25 biggest upsets.
+SELECT edition_id, year, round, match_date, winner, loser, score, decided_by,
+       winner_group_points, loser_group_points, points_gap
+FROM knockout_upsets
+ORDER BY points_gap DESC NULLS LAST, year, edition_id, round NULLS LAST, match_date NULLS LAST,
+         winner NULLS LAST, loser NULLS LAST, score NULLS LAST, decided_by NULLS LAST,
+         winner_group_points NULLS LAST, loser_group_points NULLS LAST
+LIMIT 25

@@ -1,0 +1,7 @@
+-- Values of the unique-key rules occurring more than once.
+SELECT 'raw_editions' AS relation, 'edition_id' AS "column", CAST(edition_id AS VARCHAR) AS value, count(*) AS occurrences FROM raw_editions WHERE edition_id IS NOT NULL GROUP BY edition_id HAVING count(*) > 1
+UNION ALL SELECT 'staged_matches', 'match_key', match_key, count(*) FROM staged_matches WHERE match_key IS NOT NULL GROUP BY match_key HAVING count(*) > 1
+UNION ALL SELECT 'staged_goals', 'goal_key', goal_key, count(*) FROM staged_goals WHERE goal_key IS NOT NULL GROUP BY goal_key HAVING count(*) > 1
+UNION ALL SELECT 'tournament_names', 'edition_id', CAST(edition_id AS VARCHAR), count(*) FROM tournament_names WHERE edition_id IS NOT NULL GROUP BY edition_id HAVING count(*) > 1
+UNION ALL SELECT 'scoring_trends', 'edition_id', CAST(edition_id AS VARCHAR), count(*) FROM scoring_trends WHERE edition_id IS NOT NULL GROUP BY edition_id HAVING count(*) > 1
+UNION ALL SELECT 'team_records', 'team', team, count(*) FROM team_records WHERE team IS NOT NULL GROUP BY team HAVING count(*) > 1

@@ -1,0 +1,15 @@
+-- The ten biggest upsets, annotated.
+SELECT CAST(row_number() OVER (ORDER BY points_gap DESC NULLS LAST, year, edition_id,
+                                        round NULLS LAST, match_date NULLS LAST, winner NULLS LAST,
+                                        loser NULLS LAST, score NULLS LAST, decided_by NULLS LAST,
+                                        winner_group_points NULLS LAST,
+                                        loser_group_points NULLS LAST) AS INTEGER) AS row_no,
+       year, round, winner, loser,
+       score || CASE decided_by WHEN 'penalties' THEN ' (p)' WHEN 'extra time' THEN ' (aet)' ELSE '' END AS score_text,
+       '+' || CAST(points_gap AS VARCHAR) AS gap_text
+FROM (SELECT * FROM knockout_upsets
+      ORDER BY points_gap DESC NULLS LAST, year, edition_id, round NULLS LAST, match_date NULLS LAST,
+               winner NULLS LAST, loser NULLS LAST, score NULLS LAST, decided_by NULLS LAST,
+               winner_group_points NULLS LAST, loser_group_points NULLS LAST
+      LIMIT 10)
+ORDER BY row_no

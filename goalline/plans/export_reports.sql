@@ -1,0 +1,8 @@
+-- Record counts of every export request.
+SELECT q.request_id, q.edition_id, q.export_of, q.export_format,
+       CAST(CASE q.export_of
+            WHEN 'standings' THEN (SELECT count(*) FROM standings s WHERE s.edition_id = q.edition_id)
+            WHEN 'scorers' THEN (SELECT count(*) FROM top_scorers s
+                                 WHERE s.edition_id = q.edition_id AND s.scorer_rank <= 10)
+            ELSE 0 END AS BIGINT) AS records
+FROM (SELECT DISTINCT ON (request_id) * FROM report_requests WHERE endpoint = 'export') q

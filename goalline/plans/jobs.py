@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.operators import marts, matches, quality, ranking, reports, staging
+from goalline.operators import documents, marts, matches, quality, ranking, reports, staging
+from goalline.plans import refresh, service
 from goalline.plans.layers import Layers
+from goalline.session import fresh_dir
 from goalline.sources import raw as rawmod
-from goalline.sources import tables
+from goalline.sources import sinks, store, tables
 
 # The live edition used as the default report subject.
 LIVE_EDITION = 4000000001
@@ -239,3 +241,88 @@ def goals_without_scorer(spark: SparkSession, root: str) -> DataFrame:
 
 def matches_missing_teams(spark: SparkSession, root: str) -> DataFrame:
     return quality.matches_missing_teams(layers(spark, root, with_catalog=False).staged_matches)
+
+
+# ---- loading, refresh and publishing -------------------------------------------
+
+def load_raw_editions(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Load all landed rows into a raw table (and quarantine) under
+    ``work_root`` (a fresh folder by default) and return the stored table."""
+    work_root = work_root or fresh_dir(spark, "load")
+    result = store.load_editions(spark, _docs(spark, root), f"{work_root}/raw", f"{work_root}/rejected")
+    return store.read_raw(spark, result.raw_path).select(*rawmod.RAW_COLUMNS)
+
+
+def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    docs = _docs(spark, root)
+    return rawmod.load_summary(rawmod.current_documents(docs), rawmod.rejected_fetches(docs))
+
+
+def rebuild_marts(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Rebuild the marts from a raw layer loaded from ``root``."""
+    work_root = work_root or fresh_dir(spark, "rebuild")
+    raw_path = f"{work_root}/raw"
+    store.merge_current(spark, rawmod.current_documents(_docs(spark, root)), raw_path)
+    return refresh.rebuild_marts(spark, raw_path, tables.read_edition_catalog(spark, root),
+                                 f"{work_root}/marts")
+
+
+def publish_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the five marts to ``target`` (a fresh folder by default)."""
+    target = target or fresh_dir(spark, "published")
+    lay = layers(spark, root, with_catalog=False)
+    try:
+        return refresh.publish_marts(spark, lay.marts(), target)
+    finally:
+        lay.release()
+
+
+def daily_refresh(spark: SparkSession, root: str, work_root: str | None = None,
+                  target: str | None = None) -> DataFrame:
+    """The scheduled run; ``published`` is false unless every rule passes and
+    a target is given."""
+    work_root = work_root or fresh_dir(spark, "refresh")
+    return refresh.daily_refresh(spark, root, work_root, target).marts
+
+
+# ---- the report service ------------------------------------------------------------
+
+def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    return service.serve_report_requests(tables.read_report_requests(spark, root), layers(spark, root))
+
+
+def export_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or fresh_dir(spark, "exports")
+    return service.export_reports(tables.read_report_requests(spark, root),
+                                  layers(spark, root, with_catalog=False), out_root)
+
+
+def answer_requests_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return service.answer_requests_as_of(tables.read_report_requests(spark, root), _docs(spark, root))
+
+
+def edition_progress(spark: SparkSession, root: str) -> DataFrame:
+    return documents.edition_progress(_docs(spark, root))
+
+
+def export_csv(spark: SparkSession, root: str, edition_id: int = LIVE_EDITION,
+               which: str = "standings", path: str | None = None) -> DataFrame:
+    """One edition's standings or scorers as CSV lines, also written as one file."""
+    lay = layers(spark, root, with_catalog=False)
+    records = service.export_records(lay, edition_id, which)
+    order = [F.col("rank")] if which == "scorers" else [F.col("group").asc_nulls_last(), F.col("position")]
+    lines = service.export_csv_lines(records, order)
+    sinks.write_single_file(lines, path or fresh_dir(spark, "export-csv"))
+    return lines.orderBy("line_no")
+
+
+def export_json(spark: SparkSession, root: str, edition_id: int = LIVE_EDITION,
+                which: str = "standings", path: str | None = None) -> DataFrame:
+    """One edition's standings or scorers as JSON records, also written as one
+    file holding a two-space indented JSON array."""
+    lay = layers(spark, root, with_catalog=False)
+    records = service.export_records(lay, edition_id, which)
+    order = [F.col("rank")] if which == "scorers" else [F.col("group").asc_nulls_last(), F.col("position")]
+    sinks.write_single_file(service.json_file_lines(records, order),
+                            path or fresh_dir(spark, "export-json"))
+    return service.export_json_records(records, order).orderBy("record_no")

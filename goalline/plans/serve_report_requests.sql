@@ -1,0 +1,21 @@
+-- Status and result size of every logged non-export request.
+SELECT request_id, endpoint, edition_id,
+       CASE WHEN endpoint IN ('standings', 'scorers') AND result_rows = 0 THEN 404
+            WHEN endpoint IN ('upsets', 'team_records') AND lim < 0 THEN 500 ELSE 200 END AS status,
+       result_rows
+FROM (SELECT q.request_id, q.endpoint, q.edition_id, q.lim,
+             CAST(CASE q.endpoint
+                  WHEN 'tournaments' THEN (SELECT count(*) FROM tournament_names)
+                  WHEN 'standings' THEN (SELECT count(*) FROM standings s WHERE s.edition_id = q.edition_id)
+                  WHEN 'scorers' THEN (SELECT count(*) FROM top_scorers s
+                                       WHERE s.edition_id = q.edition_id AND s.scorer_rank <= q.lim)
+                  WHEN 'scoring_trends' THEN (SELECT count(*) FROM scoring_trends)
+                  WHEN 'upsets' THEN CASE WHEN q.lim <= 0 THEN 0
+                                          ELSE least(q.lim, (SELECT count(*) FROM knockout_upsets)) END
+                  WHEN 'team_records' THEN CASE WHEN q.lim <= 0 THEN 0
+                                                ELSE least(q.lim, (SELECT count(*) FROM team_records)) END
+                  END AS BIGINT) AS result_rows
+      FROM (SELECT DISTINCT ON (request_id) *,
+                   CAST(coalesce(row_limit, CASE endpoint WHEN 'scorers' THEN 10 WHEN 'upsets' THEN 25
+                                                          WHEN 'team_records' THEN 50 END) AS BIGINT) AS lim
+            FROM report_requests WHERE endpoint <> 'export') q)
