@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.operators import documents, marts, matches, quality, ranking, reports, staging
+from goalline.operators import documents, marts, matches, quality, ranking, reports, sketches, staging
 from goalline.plans import refresh, service
 from goalline.plans.layers import Layers
 from goalline.session import fresh_dir
@@ -326,3 +326,17 @@ def export_json(spark: SparkSession, root: str, edition_id: int = LIVE_EDITION,
     sinks.write_single_file(service.json_file_lines(records, order),
                             path or fresh_dir(spark, "export-json"))
     return service.export_json_records(records, order).orderBy("record_no")
+
+
+# ---- approximate aggregates ------------------------------------------------------
+
+def approx_team_tournaments(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_team_tournaments(layers(spark, root, with_catalog=False).outcomes)
+
+
+def approx_distinct_scorers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_scorers(layers(spark, root, with_catalog=False).staged_goals)
+
+
+def goal_minute_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.goal_minute_quantiles(layers(spark, root, with_catalog=False).staged_goals)
