@@ -83,18 +83,20 @@ def serve_report_requests(requests: DataFrame, lay: Layers) -> DataFrame:
                        _status(e, limit, rows).alias("status"), rows.alias("result_rows"))
 
 
-def answer_requests_as_of(requests: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each edition request answered from the document current at its time.
+REQUEST_FIGURES = {"_standings": documents.standings_rows, "_scorers": documents.scorer_rows}
 
-    The current fetch per request comes from an as-of lookup over valid
-    fetches; the answer's size comes from figures computed inside each
-    document, so only the small figure rows are joined to requests.
-    """
-    req = (requests.dropDuplicates(["request_id"])
-           .where(F.col("endpoint").isin(EDITION_ENDPOINTS))
-           .select("request_id", "edition_id", "endpoint", "requested_at", "row_limit"))
-    figures = documents.fetch_figures(docs, {"_standings": documents.standings_rows,
-                                             "_scorers": documents.scorer_rows})
+
+def edition_requests(requests: DataFrame) -> DataFrame:
+    """Distinct standings and scorers requests."""
+    return (requests.dropDuplicates(["request_id"])
+            .where(F.col("endpoint").isin(EDITION_ENDPOINTS))
+            .select("request_id", "edition_id", "endpoint", "requested_at", "row_limit"))
+
+
+def answer_from_figures(req: DataFrame, figures: DataFrame) -> DataFrame:
+    """Answers for edition requests, given the figures of valid fetches
+    (``fetch_id, edition_id, fetched_at, landed_at, _standings, _scorers``)
+    that had landed by each request's time."""
     chosen = asof.best_fetch_as_of(figures.select("edition_id", "fetch_id", "fetched_at", "landed_at"),
                                    req.where(F.col("edition_id").isNotNull()),
                                    "request_id", "requested_at")
@@ -109,6 +111,17 @@ def answer_requests_as_of(requests: DataFrame, docs: DataFrame) -> DataFrame:
                            _status(e, limit, rows).alias("status"), rows.alias("result_rows"))
 
 
+def answer_requests_as_of(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each edition request answered from the document current at its time.
+
+    The current fetch per request comes from an as-of lookup over valid
+    fetches; the answer's size comes from figures computed inside each
+    document, so only the small figure rows are joined to requests.
+    """
+    figures = documents.fetch_figures(docs, REQUEST_FIGURES)
+    return answer_from_figures(edition_requests(requests), figures)
+
+
 # ---- exports ---------------------------------------------------------------------
 
 def export_records(lay: Layers, edition_id: int, which: str) -> DataFrame:
