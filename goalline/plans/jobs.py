@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.operators import documents, marts, matches, quality, ranking, reports, sketches, staging
+from goalline.operators import (documents, marts, matches, quality, ranking, ratings, reports,
+                                 sketches, staging)
 from goalline.plans import refresh, service
 from goalline.plans.layers import Layers
 from goalline.session import fresh_dir
@@ -340,3 +341,15 @@ def approx_distinct_scorers(spark: SparkSession, root: str) -> DataFrame:
 
 def goal_minute_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.goal_minute_quantiles(layers(spark, root, with_catalog=False).staged_goals)
+
+
+# ---- ratings and models ------------------------------------------------------------
+
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.elo_ratings(layers(spark, root, with_catalog=False).outcomes)
+
+
+def knockout_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    from goalline.operators import model
+    lay = layers(spark, root, with_catalog=False)
+    return model.knockout_outcome_model(lay.decided, lay.standings)
