@@ -60,12 +60,18 @@ def scorer_rows(arr: Column) -> Column:
 
 
 def fetch_figures(docs: DataFrame, figures: dict[str, callable]) -> DataFrame:
-    """Each distinct valid fetch with the named figures of its document."""
-    valid = rawmod.classify(docs).where(F.col("reason").isNull())
+    """Each distinct valid fetch with the named figures of its document.
+
+    Validity is filtered after the de-duplication, so the checks and the
+    figures are computed in one projection from one parse per row.
+    """
+    c = rawmod.classify(docs)
     arr = J.member_array(J.parse(F.col("payload")), "$.matches")
     cols = [fn(arr).alias(name) for name, fn in figures.items()]
-    return (valid.select("fetch_id", "edition_id", "fetched_at", "landed_at", "match_count", *cols)
-            .dropDuplicates(["fetch_id"]))
+    return (c.select("fetch_id", "edition_id", "fetched_at", "landed_at", "match_count", "reason", *cols)
+            .dropDuplicates(["fetch_id"])
+            .where(F.col("reason").isNull())
+            .drop("reason"))
 
 
 def edition_progress(docs: DataFrame) -> DataFrame:

@@ -50,8 +50,9 @@ class Layers:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Current document per edition, with ``match_count``."""
-        return rawmod.current_documents(self.docs, self.as_of)
+        """Current document per edition, with ``match_count``; kept once
+        because the raw rules, names and staging all read it."""
+        return self._keep(rawmod.current_documents(self.docs, self.as_of))
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -89,7 +90,8 @@ class Layers:
 
     @cached_property
     def decided(self) -> DataFrame:
-        return matches.decide(self.staged_matches)
+        """Decided outcomes; kept because three marts and the rules read them."""
+        return self._keep(matches.decide(self.staged_matches))
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -97,7 +99,8 @@ class Layers:
 
     @cached_property
     def standings(self) -> DataFrame:
-        return marts.standings(self.results)
+        """Kept because the upsets join it twice and the rules read it."""
+        return self._keep(marts.standings(self.results))
 
     @cached_property
     def top_scorers(self) -> DataFrame:

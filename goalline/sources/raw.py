@@ -81,13 +81,20 @@ def current_documents(docs: DataFrame, as_of=None) -> DataFrame:
 
     Columns are those of the raw layer plus ``match_count``. With ``as_of``,
     only rows landed by then are considered.
+
+    Invalid fetches take part with a NULL ordering key, which ``max_by``
+    skips, and editions without any valid fetch are dropped after the
+    aggregate. Filtering on validity before the aggregate would let the
+    optimizer push the JSON checks into the scan, ahead of any spreading of
+    the rows, and parse each document twice.
     """
     if as_of is not None:
         docs = landed_by(docs, as_of)
-    valid = classify(docs).where(F.col("reason").isNull())
-    best = (valid.groupBy("edition_id")
-            .agg(_best(F.struct("year", "fetch_id", "fetched_at", "payload", "match_count"))
-                 .alias("b")))
+    c = classify(docs)
+    best = (c.groupBy("edition_id")
+            .agg(_best(F.struct("year", "fetch_id", "fetched_at", "payload", "match_count"),
+                       F.col("reason").isNull()).alias("b"))
+            .where(F.col("b").isNotNull()))
     return best.select("edition_id", "b.year", "b.fetch_id", "b.fetched_at", "b.payload",
                        "b.match_count")
 
@@ -212,11 +219,13 @@ def changed_editions(docs: DataFrame, since) -> DataFrame:
     Both selections come from one scan and one aggregate.
     """
     since_ts = _as_timestamp(since)
-    valid = classify(docs).where(F.col("reason").isNull())
-    landed_then = F.col("landed_at") <= since_ts
-    per_edition = (valid.groupBy("edition_id")
+    c = classify(docs)
+    valid = F.col("reason").isNull()
+    landed_then = valid & (F.col("landed_at") <= since_ts)
+    per_edition = (c.groupBy("edition_id")
                    .agg(_best(F.col("fetch_id"), landed_then).alias("old_fetch_id"),
-                        _best(F.col("fetch_id")).alias("new_fetch_id")))
+                        _best(F.col("fetch_id"), valid).alias("new_fetch_id"))
+                   .where(F.col("new_fetch_id").isNotNull()))
     return (per_edition
             .where(F.col("old_fetch_id").isNull() | (F.col("old_fetch_id") != F.col("new_fetch_id")))
             .select("edition_id",
