@@ -169,3 +169,31 @@ def all_time_scorers(scorers: DataFrame) -> DataFrame:
     """Totals per player and team over all editions, unranked."""
     return (scorers.groupBy("player", "team")
             .agg(F.count(F.lit(1)).alias("editions"), F.sum("goals").alias("goals")))
+
+
+def head_to_head(outcomes: DataFrame) -> DataFrame:
+    """All-time record between each pair of teams that met, over every
+    edition and stage, from the decided outcomes.
+
+    A pair is keyed by its two names in code-point order (``team_a`` <
+    ``team_b``), so only pairs that actually played appear; matches with a
+    missing team or a team playing itself are left out. A shoot-out counts
+    as a win and a loss; goals include extra time.
+    """
+    t1, t2 = F.col("team1"), F.col("team2")
+    first = t1 < t2
+    a, b = F.when(first, t1).otherwise(t2), F.when(first, t2).otherwise(t1)
+    ga = F.when(first, F.col("goals1")).otherwise(F.col("goals2"))
+    gb = F.when(first, F.col("goals2")).otherwise(F.col("goals1"))
+    met = outcomes.where(t1.isNotNull() & t2.isNotNull() & (t1 != t2)).select(
+        a.alias("team_a"), b.alias("team_b"), "winner", "edition_id",
+        ga.alias("goals_a"), gb.alias("goals_b"))
+    return (met.groupBy("team_a", "team_b")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.count_if(F.col("winner") == F.col("team_a")).alias("wins_a"),
+                 F.count_if(F.col("winner") == F.col("team_b")).alias("wins_b"),
+                 F.count_if(F.col("winner").isNull()).alias("draws"),
+                 F.sum(F.col("goals_a").cast("long")).alias("goals_a"),
+                 F.sum(F.col("goals_b").cast("long")).alias("goals_b"),
+                 F.min("edition_id").alias("first_edition_id"),
+                 F.max("edition_id").alias("last_edition_id")))

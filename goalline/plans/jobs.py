@@ -134,6 +134,10 @@ def team_edition_records(spark: SparkSession, root: str) -> DataFrame:
     return layers(spark, root, with_catalog=False).team_edition_records
 
 
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return marts.head_to_head(layers(spark, root, with_catalog=False).outcomes)
+
+
 def all_time_scorers(spark: SparkSession, root: str) -> DataFrame:
     totals = marts.all_time_scorers(layers(spark, root, with_catalog=False).top_scorers)
     order = [F.col("goals").desc(), F.col("player").asc_nulls_last(), F.col("team").asc_nulls_last()]

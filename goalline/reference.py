@@ -67,6 +67,7 @@ QUERY_FILES = {
     "upset_report": "operators/upset_report.sql",
     "record_report": "operators/record_report.sql",
     "edition_progress": "operators/edition_progress.sql",
+    "head_to_head": "operators/head_to_head.sql",
     "serve_report_requests": "plans/serve_report_requests.sql",
     "export_reports": "plans/export_reports.sql",
     "answer_requests_as_of": "plans/answer_requests_as_of.sql",
