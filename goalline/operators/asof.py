@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 86_400
+# Width of the time buckets; a bucket bounds the rows one window sorts.
+DEFAULT_BUCKET_SECONDS = 3_600
 
 
 def best_fetch_as_of(fetches: DataFrame, probes: DataFrame, probe_key: str, probe_time: str,

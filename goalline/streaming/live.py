@@ -142,17 +142,30 @@ class LiveTables:
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/bucket={row['bucket']}")
 
     def _changes(self, batch_id: int, candidates: DataFrame) -> DataFrame:
-        """Editions whose current fetch this batch changes, fixed per batch id."""
+        """Editions whose current fetch this batch changes, with their old and
+        new match counts; fixed per batch id so a replay re-reads them."""
         path = self.path(f"changes/batch_id={batch_id}")
+        schema = "edition_id long, bucket int, old_matches long, new_matches long"
         if store._exists(self.spark, path):
-            return self.spark.read.schema("edition_id long").parquet(path)
-        current = self.raw().select("edition_id", F.struct("fetched_at", "fetch_id").alias("_old"))
-        changed = (candidates.select("edition_id", F.struct("fetched_at", "fetch_id").alias("_new"))
-                   .join(current, "edition_id", "left")
+            return self.spark.read.schema(schema).parquet(path)
+        new = candidates.select("edition_id", store.bucket("edition_id", self.buckets),
+                                F.struct("fetched_at", "fetch_id").alias("_new"),
+                                F.col("match_count").cast("long").alias("new_matches"))
+        # Only the buckets this batch touches are read (partition pruning).
+        touched = self.spark.createDataFrame(new.select("bucket").distinct().collect(), "bucket int")
+        old = (self.raw_with_bucket().join(F.broadcast(touched), "bucket", "left_semi")
+               .select("edition_id", F.struct("fetched_at", "fetch_id").alias("_old"),
+                       F.col("match_count").cast("long").alias("old_matches")))
+        changed = (new.join(old, "edition_id", "left")
                    .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-                   .select("edition_id"))
+                   .select("edition_id", "bucket", "old_matches", "new_matches"))
         changed.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema("edition_id long").parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def raw_with_bucket(self) -> DataFrame:
+        if not store._exists(self.spark, self.path("raw")):
+            return self.spark.createDataFrame([], schemas.RAW_STORED)
+        return self.spark.read.schema(schemas.RAW_STORED).parquet(self.path("raw"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` handler."""
@@ -161,10 +174,13 @@ class LiveTables:
             store.merge_rejected(self.spark, rawmod.rejected_fetches(batch), self.path("rejected"),
                                  self.buckets)
             candidates = rawmod.current_documents(batch).persist()
-            changed = self._changes(batch_id, candidates)
+            changes = self._changes(batch_id, candidates)
             store.merge_current(self.spark, candidates, self.path("raw"), self.buckets)
-            if not changed.isEmpty():
-                docs = self.raw().join(changed, "edition_id", "left_semi")
+            changed = changes.select("edition_id")
+            if not changes.isEmpty():
+                docs = (self.raw_with_bucket()
+                        .join(F.broadcast(changes.select("bucket").distinct()), "bucket", "left_semi")
+                        .join(changed, "edition_id", "left_semi").drop("bucket"))
                 lay = Layers.from_current(docs)
                 try:
                     for name in EDITION_MARTS:
@@ -172,16 +188,29 @@ class LiveTables:
                     self._replace_team_records(lay.team_edition_records, changed)
                 finally:
                     lay.release()
-            self._log_counts(batch_id)
+            self._log_counts(batch_id, changes)
             candidates.unpersist()
         finally:
             batch.unpersist()
 
-    def _log_counts(self, batch_id: int) -> None:
-        counts = self.raw().agg(F.count(F.lit(1)).alias("editions"),
-                                F.coalesce(F.sum("match_count"), F.lit(0)).cast("long").alias("matches"))
-        (counts.select(F.lit(batch_id).cast("long").alias("batch_id"), "editions", "matches")
-         .write.mode("overwrite").parquet(self.path(f"load_log_rows/batch_id={batch_id}")))
+    def _log_counts(self, batch_id: int, changes: DataFrame) -> None:
+        """Editions and matches held after this batch: the previous batch's
+        counts plus this batch's changes (new editions, and the difference in
+        match count of replaced documents), without rescanning the raw table."""
+        delta = changes.agg(
+            F.count_if(F.col("old_matches").isNull()).cast("long").alias("d_editions"),
+            F.coalesce(F.sum(F.col("new_matches") - F.coalesce(F.col("old_matches"), F.lit(0))),
+                       F.lit(0)).cast("long").alias("d_matches"))
+        prior = self.path(f"load_log_rows/batch_id={batch_id - 1}")
+        if batch_id > 0 and store._exists(self.spark, prior):
+            before = self.spark.read.schema("editions long, matches long").parquet(prior)
+        else:
+            before = self.spark.createDataFrame([(0, 0)], "editions long, matches long")
+        row = (before.unionByName(delta.select(F.col("d_editions").alias("editions"),
+                                               F.col("d_matches").alias("matches")))
+               .agg(F.sum("editions").cast("long").alias("editions"),
+                    F.sum("matches").cast("long").alias("matches")))
+        row.write.mode("overwrite").parquet(self.path(f"load_log_rows/batch_id={batch_id}"))
 
     def load_counts(self) -> DataFrame:
         """The load log: editions and matches held after each micro-batch."""
