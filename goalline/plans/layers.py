@@ -43,6 +43,13 @@ class Layers:
         self._persisted.append(df)
         return df
 
+    def materialize(self) -> None:
+        """Fill the kept relations, in dependency order, before several jobs
+        read them at once (concurrent jobs would each compute an unfilled
+        cache)."""
+        for df in list(self._persisted):
+            df.count()
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()

@@ -29,7 +29,6 @@ from goalline.plans.layers import Layers
 from goalline.sources import raw as rawmod
 from goalline.sources import store
 
-DEFAULT_BUCKETS = 16
 EDITION_MARTS = ["standings", "top_scorers", "scoring_trends"]
 
 
@@ -43,10 +42,13 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 class LiveTables:
     """Stored live tables under ``root`` and the micro-batch handler."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        # One bucket count for every live table, fixed when the root is created.
+        self.buckets = store.table_buckets(spark, self.root, buckets)
+        if not store._exists(spark, f"{self.root}/{store.BUCKETS_FILE}"):
+            store._write_text(spark, f"{self.root}/{store.BUCKETS_FILE}", str(self.buckets))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -225,7 +227,7 @@ class LiveTables:
 
 
 def run_available(spark: SparkSession, landing_dir: str, root: str,
-                  files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS) -> LiveTables:
+                  files_per_trigger: int = 1, buckets: int | None = None) -> LiveTables:
     """Process every file landed so far, micro-batch by micro-batch, and
     return the live tables. The checkpoint under ``root`` lets a later call
     continue where this one stopped."""
