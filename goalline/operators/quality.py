@@ -96,27 +96,54 @@ def orphan_goals(staged_goals: DataFrame, staged_matches: DataFrame) -> DataFram
             .select("goal_key", "edition_id", "match_key"))
 
 
+def _relation_rules(relation: str, df: DataFrame) -> DataFrame:
+    """All row rules of one relation from a single pass over it.
+
+    With a unique key, rows are grouped by the key once: the group sizes give
+    the unique rule, and per-group NULL counts (and the stage rule) are summed
+    afterwards, so the relation is read and shuffled once for all its rules.
+    """
+    not_null = dict(NOT_NULL_RULES).get(relation, [])
+    key = dict(UNIQUE_RULES).get(relation)
+    stage_rule = relation == "staged_matches"
+    out = []
+    if key is None:
+        agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in not_null])
+    else:
+        others = [c for c in not_null if c != key]
+        grouped = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"g_{c}") for c in others],
+            *([F.count_if(F.col("stage").isNotNull() & ~F.col("stage").isin(ACCEPTED_STAGES))
+               .alias("g_stage_bad")] if stage_rule else []))
+        cols = [F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias(f"n_{key}")] \
+            if key in not_null else []
+        cols += [F.coalesce(F.sum(f"g_{c}"), F.lit(0)).alias(f"n_{c}") for c in others]
+        cols.append(F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("u"))
+        if stage_rule:
+            cols.append(F.coalesce(F.sum("g_stage_bad"), F.lit(0)).alias("a"))
+        agg = grouped.agg(*cols)
+        out.append(F.struct(F.lit(relation).alias("relation"), F.lit(key).alias("column"),
+                            F.lit("unique").alias("rule"), F.col("u").cast("long").alias("failures")))
+        if stage_rule:
+            out.append(F.struct(F.lit(relation).alias("relation"), F.lit("stage").alias("column"),
+                                F.lit("accepted_values").alias("rule"),
+                                F.col("a").cast("long").alias("failures")))
+    out = [F.struct(F.lit(relation).alias("relation"), F.lit(c).alias("column"),
+                    F.lit("not_null").alias("rule"), F.col(f"n_{c}").cast("long").alias("failures"))
+           for c in not_null] + out
+    return agg.select(F.inline(F.array(*out)))
+
+
 def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
     """All 27 rules with their failure counts and whether each passed."""
-    not_null = not_null_violations(relations).withColumn("rule", F.lit("not_null"))
-    unique = (unique_violations(relations).groupBy("relation", "column")
-              .agg(F.count(F.lit(1)).alias("failures")))
-    unique_all = (reduce(DataFrame.unionByName,
-                         [relations[r].sparkSession.createDataFrame([(r, c)], "relation string, column string")
-                          for r, c in UNIQUE_RULES])
-                  .join(unique, ["relation", "column"], "left")
-                  .select("relation", "column", F.lit("unique").alias("rule"),
-                          F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")))
-    accepted = (accepted_value_violations(relations["staged_matches"])
-                .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures"))
-                .select(F.lit("staged_matches").alias("relation"), F.lit("stage").alias("column"),
-                        F.lit("accepted_values").alias("rule"), "failures"))
+    names = [r for r, _ in NOT_NULL_RULES]
+    parts = [_relation_rules(r, relations[r]) for r in names]
     related = (orphan_goals(relations["staged_goals"], relations["staged_matches"])
                .agg(F.count(F.lit(1)).cast("long").alias("failures"))
                .select(F.lit("staged_goals").alias("relation"), F.lit("match_key").alias("column"),
                        F.lit("relationships").alias("rule"), "failures"))
-    rows = reduce(DataFrame.unionByName, [
-        not_null.select("relation", "column", "rule", "failures"), unique_all, accepted, related])
+    rows = reduce(DataFrame.unionByName, parts + [related])
     return rows.withColumn("passed", F.col("failures") == 0)
 
 
