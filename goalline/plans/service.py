@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from goalline.operators import asof, documents, reports
 from goalline.plans.layers import Layers
-from goalline.sources import raw as rawmod
 from goalline.sources import sinks
 
 EDITION_ENDPOINTS = ["standings", "scorers"]

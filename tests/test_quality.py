@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from goalline.operators import quality
 from goalline.plans.layers import Layers
-from goalline.plans.refresh import _relations
 
 from fixtures import catalog_frame, docs_frame, fetch_row, golden_catalog, golden_docs
 
