@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s [%(levelname)s] %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = build_session(args.master)
     try:
         refresh.daily_refresh(spark, args.data_root, args.work_root, args.target, raise_on_failure=True)
