@@ -83,20 +83,30 @@ def staged_matches(raw: DataFrame) -> DataFrame:
     return stage_matches(match_elements(raw)).select(*STAGED_MATCH_COLUMNS)
 
 
+def with_goal_lists(staged: DataFrame) -> DataFrame:
+    """Keep only the two goal lists of each match element and drop ``m``, so
+    a persisted match table does not hold whole parsed elements."""
+    m = F.col("m")
+    return (staged.withColumn("goals1_list", J.member_array(m, "$.goals1"))
+            .withColumn("goals2_list", J.member_array(m, "$.goals2"))
+            .drop("m"))
+
+
 def goal_elements(staged: DataFrame) -> DataFrame:
     """One row per listed goal, with the goal as variant ``g``.
 
     Side 1 pairs ``team1`` with ``goals1``, side 2 ``team2`` with ``goals2``;
-    an absent, null, empty or non-array list gives no rows. ``staged`` must
-    still hold the match element ``m``.
+    an absent, null, empty or non-array list gives no rows. ``staged`` holds
+    either the match element ``m`` or the lists from ``with_goal_lists``.
     """
+    if "m" in staged.columns:
+        staged = with_goal_lists(staged)
     carry = [c for c in ("edition_id", "year", "fetch_id") if c in staged.columns]
-    m = F.col("m")
     sides = F.array(
         F.struct(F.lit(1).alias("side"), F.col("team1").alias("team"),
-                 J.member_array(m, "$.goals1").alias("goals")),
+                 F.col("goals1_list").alias("goals")),
         F.struct(F.lit(2).alias("side"), F.col("team2").alias("team"),
-                 J.member_array(m, "$.goals2").alias("goals")),
+                 F.col("goals2_list").alias("goals")),
     )
     per_side = staged.select(*carry, "position", "match_id", "match_key", F.inline(sides))
     return (per_side

@@ -72,9 +72,10 @@ class Layers:
 
     @cached_property
     def staged_elements(self) -> DataFrame:
-        """Typed matches that still hold the parsed element ``m``."""
+        """Typed matches with their two goal lists (parsed once, kept)."""
         current = self.current.select("edition_id", "year", "payload")
-        return self._keep(staging.stage_matches(staging.match_elements(current)))
+        return self._keep(staging.with_goal_lists(
+            staging.stage_matches(staging.match_elements(current))))
 
     @cached_property
     def staged_matches(self) -> DataFrame:
