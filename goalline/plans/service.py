@@ -11,7 +11,7 @@ hot edition's share of requests across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalline.operators import asof, documents, reports
@@ -131,9 +131,8 @@ def export_records(lay: Layers, edition_id: int, which: str) -> DataFrame:
     raise ValueError(f"unknown export {which!r}")
 
 
-def _numbered_records(records: DataFrame, order: list[str]) -> DataFrame:
-    from pyspark.sql import Window
-    # One edition's rows: bounded, so a single ordered window is fine.
+def _numbered_records(records: DataFrame, order: list) -> DataFrame:
+    """Row numbers over one edition's export (bounded, so one ordered window)."""
     return records.withColumn("_no", F.row_number().over(Window.orderBy(*order)))
 
 
@@ -230,5 +229,4 @@ def write_export_files(req: DataFrame, lay: Layers, out_root: str) -> None:
 
 
 def _edition_window(order):
-    from pyspark.sql import Window
     return Window.partitionBy("edition_id").orderBy(*order)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goalline.functions import json as J
@@ -157,7 +157,7 @@ def late_fetches(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
 
 
 def _window(partition: list[str], order: str, start: int):
-    from pyspark.sql import Window
+    """Rows from ``start`` past the current one to the end, by ``order``."""
     return (Window.partitionBy(*partition).orderBy(order)
             .rangeBetween(start, Window.unboundedFollowing))
 
