@@ -2,15 +2,17 @@
 
 Per micro-batch:
 
-1. rejected fetches are merged into the quarantine (each fetch id once);
+1. rejected fetches not yet quarantined are appended to the quarantine, one
+   partition per batch id (a replayed batch overwrites its own partition);
 2. the batch's best valid fetch per edition is compared with the stored raw
    table; editions whose current fetch changes are recorded for this batch id
    (re-read, not recomputed, if the batch is replayed) and the raw table is
    merged;
 3. standings, top scorers and scoring trends of the changed editions are
    recomputed from their new documents and replace those editions' rows;
-4. team-by-edition records are replaced the same way, and team records are
-   re-aggregated only for hash buckets holding a team whose record changed;
+4. team-by-edition records are replaced the same way (kept by edition bucket
+   and by team bucket), and team records are re-aggregated only for hash
+   buckets holding a team whose record changed;
 5. the load log gets the raw table's edition and match counts for the batch.
 
 Every table is Parquet partitioned by a hash bucket and rewritten only in the
@@ -64,7 +66,28 @@ class LiveTables:
         return self._read("raw", schemas.RAW_STORED)
 
     def rejected(self) -> DataFrame:
-        return self._read("rejected", schemas.QUARANTINE_STORED)
+        """The quarantine: every rejected fetch once, in arrival order of batches."""
+        schema = ("fetch_id long, edition_id long, fetched_at timestamp, http_status int, "
+                  "reason string")
+        cols = ["fetch_id", "edition_id", "fetched_at", "http_status", "reason"]
+        if not store._exists(self.spark, self.path("rejected")):
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema + ", batch_id long")
+                .parquet(self.path("rejected")).select(*cols))
+
+    def _append_rejected(self, batch_id: int, batch: DataFrame) -> None:
+        """Append this batch's rejected fetches that no earlier batch holds.
+
+        The quarantine is append-only: each batch writes its own partition,
+        which a replay of the same batch overwrites with the same rows.
+        """
+        new = rawmod.rejected_fetches(batch)
+        if store._exists(self.spark, self.path("rejected")):
+            earlier = (self.spark.read.schema("fetch_id long, batch_id long")
+                       .parquet(self.path("rejected"))
+                       .where(F.col("batch_id") != batch_id).select("fetch_id"))
+            new = new.join(earlier, "fetch_id", "left_anti")
+        new.write.mode("overwrite").parquet(self.path(f"rejected/batch_id={batch_id}"))
 
     def mart(self, name: str) -> DataFrame:
         schema = self._schema_of(name)
@@ -97,24 +120,48 @@ class LiveTables:
             merged = kept.select(*batch.columns).unionByName(batch)
         store._swap_in(self.spark, merged, self.path(name))
 
-    def _replace_team_records(self, new_team_editions: DataFrame, changed: DataFrame) -> None:
-        """Swap the changed editions' team rows and re-aggregate touched teams."""
-        team_bucket = store.bucket("team", self.buckets)
+    def _team_buckets(self, batch_id: int, new_rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """Team buckets holding a team of a changed edition, before or after
+        the change; fixed per batch id so a replay re-reads them.
+
+        Old rows are found in the copy partitioned by edition bucket, so only
+        the changed editions' buckets are read, never the whole table.
+        """
+        path = self.path(f"changes_team_buckets/batch_id={batch_id}")
+        if not store._exists(self.spark, path):
+            by_edition = store._read_or_none(self.spark, self.path("team_edition_by_edition"),
+                                             self._schema_of("team_edition_records"))
+            buckets = new_rows.select(store.bucket("team", self.buckets))
+            if by_edition is not None:
+                edition_buckets = changed.select(store.bucket("edition_id", self.buckets)).distinct()
+                old = (by_edition.join(F.broadcast(edition_buckets), "bucket", "left_semi")
+                       .join(changed, "edition_id", "left_semi"))
+                buckets = buckets.unionByName(old.select(store.bucket("team", self.buckets)))
+            buckets.distinct().write.mode("overwrite").parquet(path)
+        # At most one row per bucket, so collecting it is bounded.
+        rows = self.spark.read.schema("bucket int").parquet(path).collect()
+        return self.spark.createDataFrame(rows, "bucket int")
+
+    def _replace_team_records(self, batch_id: int, new_team_editions: DataFrame,
+                              changed: DataFrame) -> None:
+        """Replace the changed editions' team rows and re-aggregate the teams
+        in touched buckets.
+
+        Team-by-edition rows are kept twice: by edition bucket, to find a
+        changed edition's old teams, and by team bucket, to aggregate a team's
+        editions; each step reads only the buckets it needs.
+        """
+        touched = self._team_buckets(batch_id, new_team_editions, changed)
+        self._replace_editions("team_edition_by_edition", new_team_editions, changed)
+        new_rows = new_team_editions.select("*", store.bucket("team", self.buckets))
         existing = store._read_or_none(self.spark, self.path("team_edition_records"),
                                        self._schema_of("team_edition_records"))
-        new_rows = new_team_editions.select("*", team_bucket)
         if existing is None:
             table = new_rows
-            touched = new_rows.select("bucket").distinct()
         else:
-            old_rows = existing.join(changed, "edition_id", "left_semi")
-            touched = old_rows.select("bucket").unionByName(new_rows.select("bucket")).distinct()
             kept = (existing.join(F.broadcast(touched), "bucket", "left_semi")
                     .join(changed, "edition_id", "left_anti"))
             table = kept.select(*new_rows.columns).unionByName(new_rows)
-        # At most one row per bucket: materialise it before the swap replaces
-        # the files it was computed from.
-        touched = self.spark.createDataFrame(touched.collect(), "bucket int")
         store._swap_in(self.spark, table, self.path("team_edition_records"))
         # Re-read the swapped table: never reuse a plan over the rows it replaced.
         now = (self.spark.read.schema(self._schema_of("team_edition_records"))
@@ -173,8 +220,7 @@ class LiveTables:
         """The ``foreachBatch`` handler."""
         batch = batch.persist()
         try:
-            store.merge_rejected(self.spark, rawmod.rejected_fetches(batch), self.path("rejected"),
-                                 self.buckets)
+            self._append_rejected(batch_id, batch)
             candidates = rawmod.current_documents(batch).persist()
             changes = self._changes(batch_id, candidates)
             store.merge_current(self.spark, candidates, self.path("raw"), self.buckets)
@@ -187,7 +233,7 @@ class LiveTables:
                 try:
                     for name in EDITION_MARTS:
                         self._replace_editions(name, getattr(lay, name), changed)
-                    self._replace_team_records(lay.team_edition_records, changed)
+                    self._replace_team_records(batch_id, lay.team_edition_records, changed)
                 finally:
                     lay.release()
             self._log_counts(batch_id, changes)
