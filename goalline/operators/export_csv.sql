@@ -1,0 +1,9 @@
+-- The live edition's standings as CSV lines: a plain header, then quoted values.
+SELECT 1 AS line_no,
+       'group,position,team,played,won,drawn,lost,goals_for,goals_against,goal_difference,points' AS line
+WHERE EXISTS (SELECT 1 FROM standings WHERE edition_id = 4000000001)
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY match_group NULLS LAST, position) AS INTEGER),
+       concat_ws(',', {q:match_group}, {q:position}, {q:team}, {q:played}, {q:won}, {q:drawn},
+                 {q:lost}, {q:goals_for}, {q:goals_against}, {q:goal_difference}, {q:points})
+FROM standings WHERE edition_id = 4000000001

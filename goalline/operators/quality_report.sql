@@ -1,15 +1,2 @@
--- All 27 data rules with their failure counts.
-SELECT *, failures = 0 AS passed FROM (
-SELECT relation, "column", 'not_null' AS rule, failures FROM not_null_violations
-UNION ALL
-SELECT r.relation, r."column", 'unique', coalesce(u.n, 0)
-FROM (VALUES ('raw_editions', 'edition_id'), ('staged_matches', 'match_key'),
-             ('staged_goals', 'goal_key'), ('tournament_names', 'edition_id'),
-             ('scoring_trends', 'edition_id'), ('team_records', 'team')) r(relation, "column")
-LEFT JOIN (SELECT relation, "column", count(*) AS n FROM unique_violations GROUP BY ALL) u
-       USING (relation, "column")
-UNION ALL
-SELECT 'staged_matches', 'stage', 'accepted_values', coalesce(sum(rows), 0) FROM accepted_value_violations
-UNION ALL
-SELECT 'staged_goals', 'match_key', 'relationships', count(*) FROM orphan_goals
-)
+-- All 27 data rules with their failure counts and whether each passed.
+SELECT relation, "column", rule, failures, passed FROM quality_rules

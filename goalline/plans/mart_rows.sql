@@ -1,0 +1,8 @@
+-- Row counts of the five marts and the number of failed data rules.
+SELECT mart, CAST(n AS BIGINT) AS rows,
+       (SELECT count(*) FROM quality_rules WHERE NOT passed) AS failed_rules
+FROM (SELECT 'standings' AS mart, (SELECT count(*) FROM standings) AS n
+      UNION ALL SELECT 'top_scorers', (SELECT count(*) FROM top_scorers)
+      UNION ALL SELECT 'scoring_trends', (SELECT count(*) FROM scoring_trends)
+      UNION ALL SELECT 'knockout_upsets', (SELECT count(*) FROM knockout_upsets)
+      UNION ALL SELECT 'team_records', (SELECT count(*) FROM team_records))
