@@ -1,0 +1,7 @@
+-- The live edition's standings as JSON records, NULL members kept.
+SELECT CAST(row_number() OVER (ORDER BY match_group NULLS LAST, position) AS INTEGER) AS record_no,
+       CAST(to_json({'group': match_group, 'position': position, 'team': team, 'played': played,
+                     'won': won, 'drawn': drawn, 'lost': lost, 'goals_for': goals_for,
+                     'goals_against': goals_against, 'goal_difference': goal_difference,
+                     'points': points}) AS VARCHAR) AS record
+FROM standings WHERE edition_id = 4000000001

@@ -73,6 +73,7 @@ QUERY_FILES = {
     "export_reports": "plans/export_reports.sql",
     "answer_requests_as_of": "plans/answer_requests_as_of.sql",
     "export_csv": "operators/export_csv.sql",
+    "export_json": "operators/export_json.sql",
     "rebuild_marts": "plans/mart_rows.sql",
     "stream_load_counts": "sources/load_counts.sql",
 }
