@@ -24,6 +24,7 @@ LIVE_EDITION = 4000000001
 
 
 def layers(spark: SparkSession, root: str, as_of=None, with_catalog: bool = True) -> Layers:
+    """The relations of one build over the landing tables under ``root``."""
     catalog = tables.read_edition_catalog(spark, root) if with_catalog else None
     return Layers(tables.read_edition_docs(spark, root), catalog, as_of=as_of)
 
@@ -35,32 +36,39 @@ def _docs(spark, root):
 # ---- raw layer -------------------------------------------------------------
 
 def rejected_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch that cannot be loaded, with the reason."""
     return rawmod.rejected_fetches(_docs(spark, root))
 
 
 def unavailable_editions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued editions without any valid fetch."""
     return rawmod.unavailable_editions(_docs(spark, root), tables.read_edition_catalog(spark, root))
 
 
 def read_edition_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct fetch with the shape of its payload."""
     return rawmod.describe_fetches(_docs(spark, root))
 
 
 def raw_editions_as_of(spark: SparkSession, root: str,
                        as_of: str = "2026-06-20T00:00:00Z") -> DataFrame:
+    """The raw layer from the rows landed by ``as_of``."""
     return rawmod.raw_editions(_docs(spark, root), as_of)
 
 
 def changed_editions_since(spark: SparkSession, root: str,
                            since: str = "2026-06-01T00:00:00Z") -> DataFrame:
+    """Editions whose current fetch changed since ``since``."""
     return rawmod.changed_editions(_docs(spark, root), since)
 
 
 def duplicate_fetch_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch ids delivered more than once."""
     return rawmod.duplicate_fetch_rows(_docs(spark, root))
 
 
 def edition_fetch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per edition: fetch counts, first and last fetch, current fetch, overtaken fetches."""
     return rawmod.edition_fetch_history(_docs(spark, root))
 
 
@@ -71,74 +79,91 @@ def _raw(spark, root):
 
 
 def tournament_names(spark: SparkSession, root: str) -> DataFrame:
+    """Edition names, falling back to the catalog's competition and the year."""
     return staging.tournament_names(_raw(spark, root), tables.read_edition_catalog(spark, root))
 
 
 def explode_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Match elements with position, match id and match key."""
     return staging.explode_matches(_raw(spark, root))
 
 
 def staged_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The typed match table."""
     return staging.staged_matches(_raw(spark, root))
 
 
 def explode_goals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed goal event with its side and team."""
     return staging.explode_goals(_raw(spark, root))
 
 
 def goal_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Each goal's raw minute text, minute and stoppage offset."""
     return staging.goal_minutes(_raw(spark, root))
 
 
 def staged_goals(spark: SparkSession, root: str) -> DataFrame:
+    """The goal fact table."""
     return staging.staged_goals(_raw(spark, root))
 
 
 # ---- match semantics ---------------------------------------------------------
 
 def match_sides(spark: SparkSession, root: str) -> DataFrame:
+    """Two team-perspective rows per played match."""
     return matches.match_sides(staging.staged_matches(_raw(spark, root)))
 
 
 def team_match_results(spark: SparkSession, root: str) -> DataFrame:
+    """Full-time result and era points per side of each played match."""
     return layers(spark, root, with_catalog=False).results
 
 
 def match_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Decided outcome per played match, through extra time and shoot-outs."""
     return layers(spark, root, with_catalog=False).outcomes
 
 
 # ---- marts -------------------------------------------------------------------
 
 def standings(spark: SparkSession, root: str) -> DataFrame:
+    """Group tables per edition and group, with positions."""
     return layers(spark, root, with_catalog=False).standings
 
 
 def top_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Scorer leaderboard per edition, own goals excluded."""
     return layers(spark, root, with_catalog=False).top_scorers
 
 
 def scoring_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring profile per edition from match scores."""
     return layers(spark, root, with_catalog=False).scoring_trends
 
 
 def knockout_upsets(spark: SparkSession, root: str) -> DataFrame:
+    """Knockout wins by the team with the worse group record."""
     return layers(spark, root, with_catalog=False).knockout_upsets
 
 
 def team_records(spark: SparkSession, root: str) -> DataFrame:
+    """All-time record per team."""
     return layers(spark, root, with_catalog=False).team_records
 
 
 def team_edition_records(spark: SparkSession, root: str) -> DataFrame:
+    """Decided results per team and edition."""
     return layers(spark, root, with_catalog=False).team_edition_records
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """All-time record between each pair of teams that met."""
     return marts.head_to_head(layers(spark, root, with_catalog=False).outcomes)
 
 
 def all_time_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Scorer totals over all editions, ranked overall."""
     totals = marts.all_time_scorers(layers(spark, root, with_catalog=False).top_scorers)
     order = [F.col("goals").desc(), F.col("player").asc_nulls_last(), F.col("team").asc_nulls_last()]
     return ranking.global_row_number(totals, order, "overall_rank").select(
@@ -148,53 +173,65 @@ def all_time_scorers(spark: SparkSession, root: str) -> DataFrame:
 # ---- reports -----------------------------------------------------------------
 
 def list_tournaments(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded editions with year and name, in year order."""
     return reports.list_tournaments(layers(spark, root).tournament_names)
 
 
 def trend_series(spark: SparkSession, root: str) -> DataFrame:
+    """The scoring-trend series in year order."""
     return reports.trend_series(layers(spark, root, with_catalog=False).scoring_trends)
 
 
 def relative_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per match relative to the highest of any edition."""
     return reports.relative_scoring(layers(spark, root, with_catalog=False).scoring_trends)
 
 
 def standings_for_edition(spark: SparkSession, root: str, edition_id: int = LIVE_EDITION) -> DataFrame:
+    """One edition's group tables, as the standings endpoint returns them."""
     return reports.standings_for_edition(layers(spark, root, with_catalog=False).standings, edition_id)
 
 
 def scorers_for_edition(spark: SparkSession, root: str, edition_id: int = LIVE_EDITION,
                         limit: int = reports.DEFAULT_SCORER_LIMIT) -> DataFrame:
+    """One edition's scorers up to a rank limit."""
     return reports.scorers_for_edition(layers(spark, root, with_catalog=False).top_scorers,
                                        edition_id, limit)
 
 
 def top_upsets(spark: SparkSession, root: str, limit: int = reports.DEFAULT_UPSET_LIMIT) -> DataFrame:
+    """The biggest upsets across all editions."""
     return reports.top_upsets(layers(spark, root, with_catalog=False).knockout_upsets, limit)
 
 
 def top_team_records(spark: SparkSession, root: str,
                      limit: int = reports.DEFAULT_RECORD_LIMIT) -> DataFrame:
+    """Teams with the most wins."""
     return reports.top_team_records(layers(spark, root, with_catalog=False).team_records, limit)
 
 
 def edition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures per edition for display."""
     return reports.edition_summary(layers(spark, root, with_catalog=False).scoring_trends)
 
 
 def group_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Group tables for display, with signed differences and qualification flags."""
     return reports.group_tables(layers(spark, root, with_catalog=False).standings)
 
 
 def scorer_report(spark: SparkSession, root: str, edition_id: int = LIVE_EDITION) -> DataFrame:
+    """The top ten scorers of an edition with the leader flagged."""
     return reports.scorer_report(layers(spark, root, with_catalog=False).top_scorers, edition_id)
 
 
 def upset_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ten biggest upsets with annotated scores and signed gaps."""
     return reports.upset_report(layers(spark, root, with_catalog=False).knockout_upsets)
 
 
 def record_report(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve winningest teams with whole-percent win rates."""
     return reports.record_report(layers(spark, root, with_catalog=False).team_records)
 
 
@@ -216,35 +253,43 @@ def quality_relations(lay: Layers) -> dict[str, DataFrame]:
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """The nineteen not-null rules with their NULL counts."""
     return quality.not_null_violations(quality_relations(layers(spark, root)))
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the six unique-key rules that occur more than once."""
     return quality.unique_violations(quality_relations(layers(spark, root)))
 
 
 def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Stage values outside group and knockout."""
     return quality.accepted_value_violations(layers(spark, root, with_catalog=False).staged_matches)
 
 
 def orphan_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Goals whose match key has no staged match."""
     lay = layers(spark, root, with_catalog=False)
     return quality.orphan_goals(lay.staged_goals, lay.staged_matches)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 27 data rules with pass or fail."""
     return quality.quality_report(quality_relations(layers(spark, root)))
 
 
 def duplicate_match_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Matches sharing a match key."""
     return quality.duplicate_match_keys(layers(spark, root, with_catalog=False).staged_matches)
 
 
 def goals_without_scorer(spark: SparkSession, root: str) -> DataFrame:
+    """Goal events without a scorer name."""
     return quality.goals_without_scorer(layers(spark, root, with_catalog=False).staged_goals)
 
 
 def matches_missing_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Staged matches with a missing team."""
     return quality.matches_missing_teams(layers(spark, root, with_catalog=False).staged_matches)
 
 
@@ -259,6 +304,7 @@ def load_raw_editions(spark: SparkSession, root: str, work_root: str | None = No
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Editions and matches the raw layer holds, and rejected fetches."""
     docs = _docs(spark, root)
     return rawmod.load_summary(rawmod.current_documents(docs), rawmod.rejected_fetches(docs))
 
@@ -293,20 +339,24 @@ def daily_refresh(spark: SparkSession, root: str, work_root: str | None = None,
 # ---- the report service ------------------------------------------------------------
 
 def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Status and result size of every logged non-export request."""
     return service.serve_report_requests(tables.read_report_requests(spark, root), layers(spark, root))
 
 
 def export_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every export request with its record count; the files go to ``out_root``."""
     out_root = out_root or fresh_dir(spark, "exports")
     return service.export_reports(tables.read_report_requests(spark, root),
                                   layers(spark, root, with_catalog=False), out_root)
 
 
 def answer_requests_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Edition requests answered from the document current at their time."""
     return service.answer_requests_as_of(tables.read_report_requests(spark, root), _docs(spark, root))
 
 
 def edition_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Matches, played matches and goals of every valid fetch."""
     return documents.edition_progress(_docs(spark, root))
 
 
@@ -336,24 +386,29 @@ def export_json(spark: SparkSession, root: str, edition_id: int = LIVE_EDITION,
 # ---- approximate aggregates ------------------------------------------------------
 
 def approx_team_tournaments(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of editions each team played (HyperLogLog)."""
     return sketches.approx_team_tournaments(layers(spark, root, with_catalog=False).outcomes)
 
 
 def approx_distinct_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct scorers per edition (HyperLogLog)."""
     return sketches.approx_distinct_scorers(layers(spark, root, with_catalog=False).staged_goals)
 
 
 def goal_minute_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate deciles and quartiles of goal minutes."""
     return sketches.goal_minute_quantiles(layers(spark, root, with_catalog=False).staged_goals)
 
 
 # ---- ratings and models ------------------------------------------------------------
 
 def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Elo ratings from replaying every decided match in date order."""
     return ratings.elo_ratings(layers(spark, root, with_catalog=False).outcomes)
 
 
 def knockout_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Knockout winner model on group records, judged on held-out editions."""
     from goalline.operators import model
     lay = layers(spark, root, with_catalog=False)
     return model.knockout_outcome_model(lay.decided, lay.standings)
