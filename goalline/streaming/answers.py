@@ -112,11 +112,15 @@ class RequestAnswers:
 
     def _answer_range(self, after, until, source: str, batch_id: int) -> None:
         req = self.requests()
+        # The day bounds only prune partitions; they are one day wider on each
+        # side so that time-zone differences between Python and the session
+        # never drop a day. The exact bounds are on requested_at.
+        slack = dt.timedelta(days=1)
         cond = F.col("requested_at") <= F.lit(until)
-        days = F.col("day") <= F.lit(until.date() if isinstance(until, dt.datetime) else until)
+        days = F.col("day") <= F.lit((until + slack).date())
         if after is not None:
             cond = cond & (F.col("requested_at") > F.lit(after))
-            days = days & (F.col("day") >= F.lit(after.date()))
+            days = days & (F.col("day") >= F.lit((after - slack).date()))
         ready = req.where(days & cond).dropDuplicates(["request_id"]).drop("day")
         self._write_answers(service.answer_from_figures(ready, self.figures()), source, batch_id)
 
