@@ -36,6 +36,8 @@ RELATIONS = [
     ("accepted_value_violations", "operators"),
     ("orphan_goals", "operators"),
     ("quality_rules", "operators"),
+    ("elo_matches", "operators"),
+    ("elo_steps", "operators"),
 ]
 
 # Queries answered by a file of their own (not a shared relation).
@@ -74,6 +76,7 @@ QUERY_FILES = {
     "answer_requests_as_of": "plans/answer_requests_as_of.sql",
     "export_csv": "operators/export_csv.sql",
     "export_json": "operators/export_json.sql",
+    "team_elo_ratings": "operators/team_elo_ratings.sql",
     "rebuild_marts": "plans/mart_rows.sql",
     "stream_load_counts": "sources/load_counts.sql",
 }
@@ -141,7 +144,7 @@ def _body(rel_path: str) -> str:
 
 def _with_clause() -> str:
     ctes = [f"{name} AS (\n{_body(f'{folder}/{name}.sql')}\n)" for name, folder in RELATIONS]
-    return "WITH " + ",\n".join(ctes)
+    return "WITH RECURSIVE " + ",\n".join(ctes)
 
 
 def _quoted(column: str) -> str:
@@ -173,4 +176,4 @@ def reference_names() -> list[str]:
     names = (set(QUERY_FILES) | set(RELATION_OUTPUT) | {n for n, _ in RELATIONS} | set(SAME_AS)
              | set(MART_SUMMARIES))
     return sorted(names - {"fetch_log", "raw_editions", "match_elements", "goal_elements",
-                           "quality_rules"})
+                           "quality_rules", "elo_matches", "elo_steps"})
