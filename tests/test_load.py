@@ -78,3 +78,27 @@ def test_reload_leaves_other_editions(spark, scratch_dir):
     assert result.editions == 2 and result.matches == 2 and result.rejected == 8
     assert {r["edition_id"]: r["fetch_id"] for r in store.read_raw(spark, f"{scratch_dir}/raw").collect()} \
         == {10: 2, 13: 13}
+
+
+def test_interrupted_swap_is_recovered(spark, scratch_dir):
+    import glob
+    import os
+    import shutil
+
+    from goalline.session import local_path
+
+    rows = _rows()
+    raw, rej = f"{scratch_dir}/raw", f"{scratch_dir}/rej"
+    store.load_editions(spark, docs_frame(spark, rows), raw, rej, buckets=4)
+    want = _stored(spark, raw)
+    # Simulate a stop in the middle of a swap: the staging copy is complete,
+    # but one bucket of the table is gone.
+    table = store.read_raw(spark, raw).select("*", store.bucket("edition_id", 4))
+    table.write.partitionBy("bucket").parquet(f"{raw}.staging-interrupted")
+    victim = sorted(glob.glob(os.path.join(local_path(raw), "bucket=*")))[0]
+    shutil.rmtree(victim)
+    assert _stored(spark, raw) != want
+    # The next load, of unrelated rows, restores the lost bucket.
+    store.load_editions(spark, docs_frame(spark, rows[4:5]), raw, rej)
+    assert _stored(spark, raw) == want
+    assert os.path.exists(os.path.join(local_path(f"{raw}.staging-interrupted"), store.APPLIED))
