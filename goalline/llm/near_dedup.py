@@ -143,9 +143,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = stored(usable.groupBy("print_a", "print_b").agg(F.min_by("bands", "id").alias("bands"),
                                                             F.min("id").alias("rep")), "distinct-bags")
     banded = texts.select(F.explode("bands").alias("key"), F.col("rep").alias("id"))
-    hubs = stored(banded.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
-                  .where("hub < last").select("key", "hub"), "bucket-hubs")
-    buckets = stored(banded.join(hubs, "key"), "buckets")
+    shared = stored(banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-keys")
+    shared = stored(banded.join(shared, "key"), "shared-buckets")
+    # Documents that share buckets with the most others are likely originals.
+    weight = stored(shared.groupBy("id").agg(F.sum("n").alias("weight")), "bucket-weights")
+    buckets = stored(shared.join(weight, "id").select("key", "id", "weight"), "buckets")
     classes = _resolve(buckets, _paired_texts(docs, buckets, id_col, text_col), similarity)
     named = (usable.select("id", "print_a", "print_b")
              .join(texts.select("print_a", "print_b", "rep"), ["print_a", "print_b"])
@@ -167,14 +169,18 @@ def _paired_texts(docs: DataFrame, buckets: DataFrame, id_col: str, text_col: st
 def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Classes of the linked documents, missing no link between two that share a bucket.
 
-    First every document meets the smallest one it shares a bucket with, which
-    joins most copies. Then, in buckets that still hold several classes, members
-    outside the largest class meet all members of other classes. Only some do in
-    a pass if there are many; as classes merge, few are left for the next one.
+    First every document meets the one in its buckets that shares buckets with the
+    most others, which joins most copies. Then, in buckets that still hold several
+    classes, members outside the largest class meet all members of other classes.
+    Only some do in a pass if there are many; as classes merge, few are left for
+    the next one.
     """
-    first = buckets.where("id > hub").groupBy("id").agg(F.min("hub").alias("hub"))
-    compared = _compared(first.select(F.col("id").alias("a"), F.col("hub").alias("b")), texts, similarity)
-    width = 16
+    hub = F.struct("weight", (-F.col("id")).alias("id"))
+    hubs = stored(buckets.groupBy("key").agg(F.max(hub).alias("hub")), "bucket-hubs")
+    first = (buckets.join(hubs, "key").where("id != -hub.id").groupBy("id").agg(F.max("hub").alias("hub"))
+             .select(F.greatest("id", -F.col("hub.id")).alias("a"), F.least("id", -F.col("hub.id")).alias("b")).distinct())
+    compared = _compared(first, texts, similarity)
+    width = 4
     while True:
         classes = stored(connected(compared.where("similar")), "classes")
         members = stored(buckets.join(classes, "id", "left")
