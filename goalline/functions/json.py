@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 # JSON white space: space, tab, line feed, carriage return.
+_END = "~end~"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; NULL when the text is not one JSON value.
+
+    The parser ignores what follows the first value. Inside an array, before a
+    marker, such text makes the marker unreachable or adds elements.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = ((F.try_variant_get(framed, "$[1]", "string") == _END)
+             & (F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2))
+    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def is_object_text(text: Column) -> Column:

@@ -178,7 +178,7 @@ def head_to_head(outcomes: DataFrame) -> DataFrame:
     A pair is keyed by its two names in code-point order (``team_a`` <
     ``team_b``), so only pairs that actually played appear; matches with a
     missing team or a team playing itself are left out. A shoot-out counts
-    as a win and a loss; goals include extra time.
+    as a win and a loss; goals include extra time. First and last go by year.
     """
     t1, t2 = F.col("team1"), F.col("team2")
     first = t1 < t2
@@ -186,7 +186,7 @@ def head_to_head(outcomes: DataFrame) -> DataFrame:
     ga = F.when(first, F.col("goals1")).otherwise(F.col("goals2"))
     gb = F.when(first, F.col("goals2")).otherwise(F.col("goals1"))
     met = outcomes.where(t1.isNotNull() & t2.isNotNull() & (t1 != t2)).select(
-        a.alias("team_a"), b.alias("team_b"), "winner", "edition_id",
+        a.alias("team_a"), b.alias("team_b"), "winner", "edition_id", "year",
         ga.alias("goals_a"), gb.alias("goals_b"))
     return (met.groupBy("team_a", "team_b")
             .agg(F.count(F.lit(1)).alias("matches"),
@@ -195,5 +195,5 @@ def head_to_head(outcomes: DataFrame) -> DataFrame:
                  F.count_if(F.col("winner").isNull()).alias("draws"),
                  F.sum(F.col("goals_a").cast("long")).alias("goals_a"),
                  F.sum(F.col("goals_b").cast("long")).alias("goals_b"),
-                 F.min("edition_id").alias("first_edition_id"),
-                 F.max("edition_id").alias("last_edition_id")))
+                 F.min(F.struct("year", "edition_id"))["edition_id"].alias("first_edition_id"),
+                 F.max(F.struct("year", "edition_id"))["edition_id"].alias("last_edition_id")))

@@ -83,8 +83,9 @@ def decide(staged: DataFrame) -> DataFrame:
             .withColumn("winner_side", winner_side)
             .withColumn("winner", F.when(F.col("winner_side") == 1, F.col("team1"))
                                    .when(F.col("winner_side") == 2, F.col("team2")))
-            .withColumn("loser", F.when(F.col("winner_side") == 1, F.col("team2"))
-                                  .when(F.col("winner_side") == 2, F.col("team1")))
+            .withColumn("loser", F.when(F.col("winner").isNull(), None)
+                                  .when(F.col("winner_side") == 1, F.col("team2"))
+                                  .otherwise(F.col("team1")))
             .withColumn("decided_by", decided_by))
 
 

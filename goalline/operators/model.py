@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,19 +51,21 @@ def knockout_outcome_model(decided: DataFrame, table: DataFrame) -> DataFrame:
     """Accuracy and log loss of the model on training and held-out editions,
     with the points-per-match baseline, one row per split."""
     examples = knockout_examples(decided, table)
-    assembled = VectorAssembler(inputCols=[f"d_{c}" for c in FEATURES], outputCol="features") \
-        .transform(examples).persist()
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembled.where(F.col("split") == "train"))
-    scored = model.transform(assembled)
-    p = vector_to_array(F.col("probability")).getItem(1)
+    columns = [f"d_{c}" for c in FEATURES]
+    training = VectorAssembler(inputCols=columns, outputCol="features").transform(
+        examples.where(F.col("split") == "train"))
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(training)
+    # A plain expression, so that the result's plan holds no trained object.
+    score = F.lit(float(model.intercept))
+    for column, weight in zip(columns, model.coefficients.toArray().tolist(), strict=True):
+        score = score + F.lit(weight) * F.col(column)
+    p = 1 / (1 + F.exp(-score))
     eps = F.lit(1e-12)
     loss = -(F.col("label") * F.log(F.greatest(p, eps))
              + (1 - F.col("label")) * F.log(F.greatest(1 - p, eps)))
     baseline = F.when(F.col("d_points") >= 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    result = (scored.groupBy("split")
+    return (examples.groupBy("split")
               .agg(F.count(F.lit(1)).alias("matches"),
-                   F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                   F.avg(((p > 0.5) == (F.col("label") == 1)).cast("double")).alias("accuracy"),
                    F.avg(loss).alias("log_loss"),
                    F.avg((baseline == F.col("label")).cast("double")).alias("baseline_accuracy")))
-    assembled.unpersist()
-    return result

@@ -23,10 +23,16 @@ from goalline.sources import sinks, store, tables
 LIVE_EDITION = 4000000001
 
 
-def layers(spark: SparkSession, root: str, as_of=None, with_catalog: bool = True) -> Layers:
-    """The relations of one build over the landing tables under ``root``."""
+def layers(spark: SparkSession, root: str, as_of=None, with_catalog: bool = True,
+           persist: bool = False) -> Layers:
+    """The relations of one build over the landing tables under ``root``.
+
+    Without ``persist`` filters reach the scan and nothing stays cached; jobs that
+    read the same relation many times keep it.
+    """
     catalog = tables.read_edition_catalog(spark, root) if with_catalog else None
-    return Layers(tables.read_edition_docs(spark, root), catalog, as_of=as_of)
+    return Layers(tables.read_edition_docs(spark, root), catalog, as_of=as_of,
+                  persist=persist)
 
 
 def _docs(spark, root):
@@ -254,12 +260,12 @@ def quality_relations(lay: Layers) -> dict[str, DataFrame]:
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
     """The nineteen not-null rules with their NULL counts."""
-    return quality.not_null_violations(quality_relations(layers(spark, root)))
+    return quality.not_null_violations(quality_relations(layers(spark, root, persist=True)))
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
     """Values of the six unique-key rules that occur more than once."""
-    return quality.unique_violations(quality_relations(layers(spark, root)))
+    return quality.unique_violations(quality_relations(layers(spark, root, persist=True)))
 
 
 def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -275,7 +281,7 @@ def orphan_goals(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All 27 data rules with pass or fail."""
-    return quality.quality_report(quality_relations(layers(spark, root)))
+    return quality.quality_report(quality_relations(layers(spark, root, persist=True)))
 
 
 def duplicate_match_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +327,7 @@ def rebuild_marts(spark: SparkSession, root: str, work_root: str | None = None)
 def publish_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the five marts to ``target`` (a fresh folder by default)."""
     target = target or fresh_dir(spark, "published")
-    lay = layers(spark, root, with_catalog=False)
+    lay = layers(spark, root, with_catalog=False, persist=True)
     try:
         return refresh.publish_marts(spark, lay.marts(), target)
     finally:
@@ -340,7 +346,8 @@ def daily_refresh(spark: SparkSession, root: str, work_root: str | None = None,
 
 def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Status and result size of every logged non-export request."""
-    return service.serve_report_requests(tables.read_report_requests(spark, root), layers(spark, root))
+    return service.serve_report_requests(tables.read_report_requests(spark, root),
+                                         layers(spark, root, persist=True))
 
 
 def export_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -21,21 +21,11 @@ RELATIONS = [
     ("match_elements", "operators"),
     ("staged_matches", "operators"),
     ("goal_elements", "operators"),
-    ("staged_goals", "operators"),
     ("tournament_names", "operators"),
-    ("team_match_results", "operators"),
     ("match_outcomes", "operators"),
-    ("standings", "operators"),
-    ("top_scorers", "operators"),
     ("scoring_trends", "operators"),
-    ("knockout_upsets", "operators"),
     ("team_edition_records", "operators"),
-    ("team_records", "operators"),
-    ("not_null_violations", "operators"),
-    ("unique_violations", "operators"),
     ("accepted_value_violations", "operators"),
-    ("orphan_goals", "operators"),
-    ("quality_rules", "operators"),
     ("elo_matches", "operators"),
     ("elo_steps", "operators"),
 ]
@@ -52,32 +42,16 @@ QUERY_FILES = {
     "edition_fetch_history": "sources/edition_fetch_history.sql",
     "explode_matches": "operators/explode_matches.sql",
     "match_sides": "operators/match_sides.sql",
-    "all_time_scorers": "operators/all_time_scorers.sql",
-    "quality_report": "operators/quality_report.sql",
     "duplicate_match_keys": "operators/duplicate_match_keys.sql",
-    "goals_without_scorer": "operators/goals_without_scorer.sql",
     "matches_missing_teams": "operators/matches_missing_teams.sql",
     "list_tournaments": "operators/list_tournaments.sql",
     "trend_series": "operators/trend_series.sql",
     "relative_scoring": "operators/relative_scoring.sql",
-    "standings_for_edition": "operators/standings_for_edition.sql",
-    "scorers_for_edition": "operators/scorers_for_edition.sql",
-    "top_upsets": "operators/top_upsets.sql",
-    "top_team_records": "operators/top_team_records.sql",
     "edition_summary": "operators/edition_summary.sql",
-    "group_tables": "operators/group_tables.sql",
-    "scorer_report": "operators/scorer_report.sql",
-    "upset_report": "operators/upset_report.sql",
-    "record_report": "operators/record_report.sql",
     "edition_progress": "operators/edition_progress.sql",
     "head_to_head": "operators/head_to_head.sql",
-    "serve_report_requests": "plans/serve_report_requests.sql",
-    "export_reports": "plans/export_reports.sql",
     "answer_requests_as_of": "plans/answer_requests_as_of.sql",
-    "export_csv": "operators/export_csv.sql",
-    "export_json": "operators/export_json.sql",
     "team_elo_ratings": "operators/team_elo_ratings.sql",
-    "rebuild_marts": "plans/mart_rows.sql",
     "stream_load_counts": "sources/load_counts.sql",
 }
 

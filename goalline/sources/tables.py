@@ -11,22 +11,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def read_edition_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch rows of edition documents, one row per delivery (copies included).
 
-    Documents are parsed where they are scanned, so a landing table stored as
-    a few large row groups would be parsed by a few tasks. Large inputs
-    already arrive in many splits and are left alone (no shuffle).
+    Documents are parsed where they are scanned, so the landing files should have
+    row groups of some 16 MB, each of which one task can read.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_edition_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch rows of edition documents, one row per delivery (copies included)."""
-    return spread(spark.read.schema(schemas.EDITION_DOCS).parquet(table_path(root, "edition_docs")))
+    # Documents may repeat a member name; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark.read.schema(schemas.EDITION_DOCS).parquet(table_path(root, "edition_docs"))
 
 
 def read_edition_catalog(spark: SparkSession, root: str) -> DataFrame:

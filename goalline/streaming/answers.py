@@ -89,10 +89,11 @@ class RequestAnswers:
             figures.write.mode("overwrite").parquet(self.path(f"figures/batch_id={batch_id}"))
             before = self.progress()
             latest = batch.agg(F.max("landed_at").alias("progress"))
-            latest.write.mode("overwrite").parquet(self.path(f"progress/batch_id={batch_id}"))
-            after = self.progress()
+            after = latest.first()["progress"]
             if after is not None and (before is None or after > before):
                 self._answer_range(before, after, "fetches", batch_id)
+            # Stored last: a batch that stopped earlier answers its range again.
+            latest.write.mode("overwrite").parquet(self.path(f"progress/batch_id={batch_id}"))
         finally:
             batch.unpersist()
 
@@ -106,7 +107,7 @@ class RequestAnswers:
         stored.write.mode("append").partitionBy("day").parquet(self.path("requests"))
         now = self.progress()
         if now is not None:
-            ready = stored.where(F.col("requested_at") <= F.lit(now))
+            ready = stored.where(F.col("requested_at") < F.lit(now))  # more rows may land at that very time
             self._write_answers(service.answer_from_figures(ready.drop("day"), self.figures()),
                                 "requests", batch_id)
 
@@ -116,10 +117,10 @@ class RequestAnswers:
         # side so that time-zone differences between Python and the session
         # never drop a day. The exact bounds are on requested_at.
         slack = dt.timedelta(days=1)
-        cond = F.col("requested_at") <= F.lit(until)
+        cond = F.col("requested_at") < F.lit(until)
         days = F.col("day") <= F.lit((until + slack).date())
         if after is not None:
-            cond = cond & (F.col("requested_at") > F.lit(after))
+            cond = cond & (F.col("requested_at") >= F.lit(after))
             days = days & (F.col("day") >= F.lit((after - slack).date()))
         ready = req.where(days & cond).dropDuplicates(["request_id"]).drop("day")
         self._write_answers(service.answer_from_figures(ready, self.figures()), source, batch_id)

@@ -128,7 +128,7 @@ class LiveTables:
         the changed editions' buckets are read, never the whole table.
         """
         path = self.path(f"changes_team_buckets/batch_id={batch_id}")
-        if not store._exists(self.spark, path):
+        if not store._exists(self.spark, f"{path}/_SUCCESS"):
             by_edition = store._read_or_none(self.spark, self.path("team_edition_by_edition"),
                                              self._schema_of("team_edition_records"))
             buckets = new_rows.select(store.bucket("team", self.buckets))
@@ -195,7 +195,7 @@ class LiveTables:
         new match counts; fixed per batch id so a replay re-reads them."""
         path = self.path(f"changes/batch_id={batch_id}")
         schema = "edition_id long, bucket int, old_matches long, new_matches long"
-        if store._exists(self.spark, path):
+        if store._exists(self.spark, f"{path}/_SUCCESS"):
             return self.spark.read.schema(schema).parquet(path)
         new = candidates.select("edition_id", store.bucket("edition_id", self.buckets),
                                 F.struct("fetched_at", "fetch_id").alias("_new"),
