@@ -8,9 +8,11 @@ window grows, so the best earlier cut is the front of a monotone queue.
 
 from __future__ import annotations
 
+import os
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,20 +35,29 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        # A task has one core; threads of the tokenizer would only compete for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = Memory()
+        self.known, self.plain = Memory(), Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts, each text's end, and the ends of words that close a sentence."""
         codes, distinct, counts = cut_words(texts)
         self.known.clear_if_full()
+        self.plain.clear_if_full()
         if new := self.known.unknown(distinct):
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            self.known.add(new, np.array([i for ids in found for i in ids], np.int64), np.array([*map(len, found)]))
+            # The tokenizer ignores case and outer white space, but not in marks such as <|endoftext|>.
+            plain = [w.strip(" \t\n\r\x0b\x0c").lower() if w.isascii() and "<|" not in w else w for w in new]
+            if fresh := self.plain.unknown(plain):
+                found = [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
+                sizes = np.fromiter(map(len, found), np.int64, len(found))
+                self.plain.add(fresh, np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes)
+            ids, ends = self.plain.look_up(self.plain.find(plain))
+            self.known.add(new, ids, np.diff(ends, prepend=0))
         ids, ends = self.known.look_up(self.known.find(distinct)[codes])
         closing = np.array([w.endswith((".", "!", "?")) for w in distinct], bool)[codes]
         return ids, np.concatenate(([0], ends))[counts[1:]], ends[closing]
