@@ -203,10 +203,12 @@ def learn_decision_list(labelled: DataFrame, bad_col: str = "bad", max_rules: in
                     "binned-statistics")
     rules: list[tuple[Condition, ...]] = []
     open_rows = F.lit(True)
-    while len(rules) < max_rules:
+    failed: set[str] = set()  # features whose best rule did not hold on the other rows
+    while len(rules) < max_rules and (left := tuple(f for f in features if f not in failed)):
         grown: list[Condition] = []
         while len(grown) < max_conditions:
-            _, condition = _best_condition(_counts(binned.where(~F.col("held") & open_rows & _all(grown)), features), cuts)
+            _, condition = _best_condition(_counts(
+                binned.where(~F.col("held") & open_rows & _all(grown)), left if not grown else features), cuts)
             if condition is None:
                 break
             grown.append(condition)
@@ -214,7 +216,9 @@ def learn_decision_list(labelled: DataFrame, bad_col: str = "bad", max_rules: in
             break
         rule = _pruned(binned.where(F.col("held") & open_rows), grown, min_precision, min_support)
         if rule is None:
-            break
+            failed.add(grown[0].feature)
+            continue
+        failed.clear()
         rules.append(rule)
         open_rows = open_rows & ~_all(rule)
     return DecisionList(tuple(rules))
@@ -242,8 +246,8 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
               .groupBy(F.col(id_col).alias("label_id")).agg((1 - F.min(quality_col)).alias("bad"))
               .orderBy(F.xxhash64("label_id"), "label_id").limit(max_labelled))
     # Two numbers for each of at most max_labelled rows.
-    texts = (docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(chosen), "label_id"))
+    texts = stored(docs.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text"))
+                   .join(F.broadcast(chosen), "label_id"), "labelled-texts")
     return learn_decision_list(with_ratios(text_statistics(texts)).where(~base_failed())
                                .withColumn("bad", F.col("row.bad")))
 

@@ -87,7 +87,7 @@ def shingle_bags(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
     sums = np.zeros(len(words), np.uint64)
     for k in range(width):
         weight = _powers(int(PRIME) ^ 0xABCDEF12, 64)[k + 1]
-        sums[:len(words) - k] += words[k:] * weight
+        sums[:max(len(words) - k, 0)] += words[k:] * weight
     text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(words)) - np.repeat(offsets[:-1], counts)
     whole = place <= np.repeat(counts, counts) - width
