@@ -27,7 +27,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
 SOLID = np.array([0x20 < b < 0x80 or b > 0xC2 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
 NEVER = np.int64(1 << 60)
 SIDE_BY_SIDE = 64  # longest piece, in bytes, that is merged side by side with others
-KNOWN = 700_000  # words, and pieces, remembered by one worker before it starts afresh
+KNOWN = 250_000  # words, and pieces, remembered by one worker before it starts afresh
 
 
 def byte_letters() -> list[str]:
