@@ -56,24 +56,14 @@ QUERY_FILES = {
 }
 
 # Queries whose result is, by definition, that of another query: the stream
-# queries end equal to their batch counterparts, and the run summaries report
-# mart row counts.
+# queries end equal to their batch counterparts.
 SAME_AS = {
     "stream_raw_editions": "load_raw_editions",
     "stream_rejected_fetches": "rejected_fetches",
-    "stream_standings": "standings",
-    "stream_top_scorers": "top_scorers",
     "stream_scoring_trends": "scoring_trends",
-    "stream_team_records": "team_records",
     "stream_request_answers": "answer_requests_as_of",
 }
 
-# Run summaries: the mart row counts with a fixed last column.
-MART_SUMMARIES = {
-    "daily_refresh": "false AS published",
-    "publish_marts": None,
-}
-
 # Final column lists for relations whose SQL carries helper columns.
 RELATION_OUTPUT = {
     "load_raw_editions": ("raw_editions", "edition_id, year, fetch_id, fetched_at, payload"),
@@ -82,12 +72,9 @@ RELATION_OUTPUT = {
                        "score1_et, score2_et, score1_p, score2_p, played"),
     "explode_goals": ("goal_elements", "edition_id, position, match_id, match_key, side, "
                       "goal_index, team"),
-    "goal_minutes": ("staged_goals", "edition_id, position, side, goal_index, minute_raw, minute, "
-                     "stoppage_offset"),
     "match_outcomes": ("match_outcomes", "edition_id, year, position, match_id, match_key, stage, "
                        "match_group, round, match_date, team1, team2, goals1, goals2, winner, "
                        "loser, decided_by"),
-    "knockout_upsets": ("knockout_upsets", "*"),
 }
 
 
@@ -110,9 +97,6 @@ def _body(rel_path: str) -> str:
     body = "\n".join(lines).strip().rstrip(";")
     for placeholder, expr in _SCORES.items():
         body = body.replace("{" + placeholder + "}", expr)
-    for column in ("match_group", "position", "team", "played", "won", "drawn", "lost",
-                   "goals_for", "goals_against", "goal_difference", "points"):
-        body = body.replace("{q:" + column + "}", _quoted(column))
     return body
 
 
@@ -121,19 +105,10 @@ def _with_clause() -> str:
     return "WITH RECURSIVE " + ",\n".join(ctes)
 
 
-def _quoted(column: str) -> str:
-    """A CSV field: the value as text in double quotes, quotes doubled, NULL as null."""
-    return f"""'"' || replace(coalesce(CAST({column} AS VARCHAR), 'null'), '"', '""') || '"'"""
-
-
 def reference_sql(name: str) -> str:
     """One DuckDB statement computing query ``name`` over the landing views."""
     if name in SAME_AS:
         return reference_sql(SAME_AS[name])
-    if name in MART_SUMMARIES:
-        extra = MART_SUMMARIES[name]
-        cols = "mart, rows" + (f", {extra}" if extra else "")
-        return f"{_with_clause()}\nSELECT {cols} FROM ({_body('plans/mart_rows.sql')})"
     if name in QUERY_FILES:
         final = _body(QUERY_FILES[name])
     elif name in RELATION_OUTPUT:
@@ -147,7 +122,6 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
-    names = (set(QUERY_FILES) | set(RELATION_OUTPUT) | {n for n, _ in RELATIONS} | set(SAME_AS)
-             | set(MART_SUMMARIES))
+    names = (set(QUERY_FILES) | set(RELATION_OUTPUT) | {n for n, _ in RELATIONS} | set(SAME_AS))
     return sorted(names - {"fetch_log", "raw_editions", "match_elements", "goal_elements",
                            "quality_rules", "elo_matches", "elo_steps"})
