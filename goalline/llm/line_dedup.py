@@ -2,7 +2,8 @@
 
 A line is the set of its words, ordered from rare to common. Two sets of Jaccard
 similarity t or more must share a word among their first few, so only these are
-joined, and sizes and positions rule out most pairs before any set is compared.
+joined. Sizes, positions and a 64-bit sketch of each set rule out nearly all other
+pairs before any text is read again.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalline.llm import bloom
@@ -20,7 +21,7 @@ from goalline.llm.shingles import PRIME, mix, small_batches, word_hashes
 from goalline.llm.storage import stored
 
 COUNTERS = 1 << 18
-LINE_SET = "id long, line int, size int, print long, anchors array<long>, first array<long>"
+LINE_SET = "id long, line int, size int, print long, sketch long, anchors array<long>, first array<long>"
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
@@ -46,7 +47,7 @@ def least_shared(size: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def line_sets(texts: pa.Array, rarity: np.ndarray, similarity: float):
-    """For every line with a word: text, line number, set size, fingerprint, anchors, and its first words.
+    """For every line with a word: text, line number, set size, fingerprint, sketch, anchors, and its first words.
 
     ``rarity`` gives each counter a class from 0 (rare) to 255. Words are keys of
     44 bits that sort from rare to common.
@@ -63,12 +64,15 @@ def line_sets(texts: pa.Array, rarity: np.ndarray, similarity: float):
     size = np.diff(np.append(starts, len(line)))
     mixed = mix(word * PRIME)
     prints = np.add.reduceat(mixed, starts) if len(starts) else mixed
+    # Bit b of the sketch tells whether an odd number of words fall on b.
+    bits = np.uint64(1) << (mixed >> np.uint64(58))
+    sketch = np.bitwise_xor.reduceat(bits, starts) if len(starts) else bits
     anchors = [f.reduceat(mixed, starts) if len(starts) else mixed for f in (np.minimum, np.maximum)]
     prefix = np.where(size < 4, 0, size - least_shared(size, similarity) + 1)  # smaller sets match equal ones only
     place = np.arange(len(line)) - np.repeat(starts, size)
     first = word[place < np.repeat(prefix, size)]
     text = np.searchsorted(ends, line[starts], "right") - 1
-    return text, line[starts] - ends[text], size, prints, np.stack(anchors, axis=1).reshape(-1), first, prefix
+    return text, line[starts] - ends[text], size, prints, sketch, np.stack(anchors, axis=1).reshape(-1), first, prefix
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -102,17 +106,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in small_batches(batch.column(1)):
-                text, line, size, prints, anchors, first, prefix = line_sets(texts, shared.value, similarity)
+                text, line, size, prints, sketch, anchors, first, prefix = line_sets(texts, shared.value, similarity)
                 ids = batch.column(0).slice(start, len(texts)).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(line, pa.int32()), pa.array(size, pa.int32()), pa.array(prints.view(np.int64)),
-                     _lists(anchors, np.full(len(size), 2)), _lists(first, prefix)],
-                    ["id", "line", "size", "print", "anchors", "first"])
+                     pa.array(sketch.view(np.int64)), _lists(anchors, np.full(len(size), 2)), _lists(first, prefix)],
+                    ["id", "line", "size", "print", "sketch", "anchors", "first"])
 
     lines = stored(docs.mapInArrow(split, LINE_SET), "line-sets")
     # Equal sets are one from here on, standing where they occur first.
     at = F.struct("id", "line")
-    sets = stored(lines.groupBy("print").agg(F.min(F.struct(at.alias("at"), "size", "anchors", "first")).alias("s"))
+    sets = stored(lines.groupBy("print").agg(F.min(F.struct(at.alias("at"), "size", "sketch", "anchors", "first")).alias("s"))
                   .select("print", "s.*"), "distinct-sets")
     matched = stored(_matched(sets.where("size >= 4"), docs, similarity), "matched-sets")
     known = sets.select("print", F.col("at").alias("first_at"))
@@ -121,33 +125,43 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return copies.select("id", "line").unionByName(originals)
 
 
+def _alike(size_x: Column, sketch_x: Column, size_y: Column, sketch_y: Column, similarity: float) -> Column:
+    """False only for sets that differ in too many words, as each differing sketch bit takes at least one."""
+    return F.bit_count(sketch_x.bitwiseXOR(sketch_y)) <= (1 - similarity) / (1 + similarity) * (size_x + size_y) + 1e-9
+
+
 def _matched(sets: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Fingerprints of sets that are similar to an earlier one.
 
     Most variants of a common line are found by meeting the earliest set with the
     same smallest or largest word key. Only the others go through the full join.
     """
-    anchored = sets.select("print", "at", F.explode("anchors").alias("anchor"))
-    hubs = stored(anchored.groupBy("anchor").agg(F.min(F.struct("at", "print")).alias("hub"), F.count(F.lit(1)).alias("n"))
+    anchored = sets.select("print", "at", "size", "sketch", F.explode("anchors").alias("anchor"))
+    hubs = stored(anchored.groupBy("anchor").agg(F.min(F.struct("at", "size", "sketch")).alias("hub"),
+                                                 F.count(F.lit(1)).alias("n"))
                   .where("n > 1").select("anchor", "hub"), "anchor-hubs")
-    quick = (anchored.join(hubs, "anchor").where("at > hub.at").groupBy("print", "at")
-             .agg(F.min("hub").alias("hub")).select("print", "at", F.col("hub.at").alias("other")))
+    quick = (anchored.join(hubs, "anchor").where("at > hub.at")
+             .where(_alike(F.col("size"), F.col("sketch"), F.col("hub.size"), F.col("hub.sketch"), similarity))
+             .groupBy("print", "at").agg(F.min("hub.at").alias("other")))
     found = stored(_verified(stored(quick, "line-pairs"), docs, similarity), "found-sets")
     rest = sets.join(found, "print", "left_anti")
 
-    def indexed(frame: DataFrame, names: list[str]) -> DataFrame:
-        return frame.select(F.posexplode("first").alias("place", "word"), "print", "at", "size").select(
-            "word", F.struct("print", "at").alias(names[0]), F.col("size").alias(names[1]), F.col("place").alias(names[2]))
+    def indexed(frame: DataFrame, side: str) -> DataFrame:
+        return frame.select(F.posexplode("first").alias(f"p{side}", "word"), F.col("print").alias(side),
+                            F.col("size").alias(f"n{side}"), F.col("sketch").alias(f"s{side}"))
 
-    later = indexed(rest, ["x", "nx", "px"])
-    earlier = indexed(sets, ["y", "ny", "py"])
-    enough = similarity / (1 + similarity) * (F.col("nx") + F.col("ny")) - 1e-9
-    pairs = (later.join(earlier, "word").where(F.col("x.at") > F.col("y.at"))
-             .where((F.col("nx") >= similarity * F.col("ny") - 1e-9) & (F.col("ny") >= similarity * F.col("nx") - 1e-9))
+    nx, ny = F.col("nx"), F.col("ny")
+    enough = similarity / (1 + similarity) * (nx + ny) - 1e-9
+    pairs = (indexed(rest, "x").join(indexed(sets, "y"), "word").where("x != y")
+             .where((nx >= similarity * ny - 1e-9) & (ny >= similarity * nx - 1e-9))
              # Words before these two cannot be shared if this is the first common one.
-             .where(F.least(F.col("nx") - F.col("px"), F.col("ny") - F.col("py")) >= enough)
-             .select("x.print", F.col("x.at").alias("at"), F.col("y.at").alias("other")).distinct())
-    return found.unionByName(_verified(stored(pairs, "line-pairs"), docs, similarity))
+             .where(F.least(nx - F.col("px"), ny - F.col("py")) >= enough)
+             .where(_alike(nx, F.col("sx"), ny, F.col("sy"), similarity))
+             .select("x", "y").distinct())
+    places = sets.select("print", "at")
+    placed = (stored(pairs, "similar-sketches").join(places.toDF("x", "at"), "x").join(places.toDF("y", "other"), "y")
+              .where("at > other").select(F.col("x").alias("print"), "at", "other"))
+    return found.unionByName(_verified(stored(placed, "line-pairs"), docs, similarity))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
