@@ -20,14 +20,15 @@ def _sum_or_null(c: str):
     return F.sum(F.col(c).cast("long"))
 
 
-def standings(results: DataFrame) -> DataFrame:
+def standings(results: DataFrame, per: tuple[str, ...] = ("edition_id", "year")) -> DataFrame:
     """Group-stage table per edition, group and team with positions.
 
+    ``per`` names the columns that tell tables apart, the first one being enough.
     Positions order by points, goal difference and goals for (descending,
     NULLs last), then team by code point; no head-to-head rule.
     """
     grouped = (results.where(F.col("stage") == "group")
-               .groupBy("edition_id", "year", "match_group", "team")
+               .groupBy(*per, "match_group", "team")
                .agg(F.count(F.lit(1)).alias("played"),
                     F.count_if(F.col("result") == "win").alias("won"),
                     F.count_if(F.col("result") == "draw").alias("drawn"),
@@ -36,11 +37,11 @@ def standings(results: DataFrame) -> DataFrame:
                     _sum_or_null("goals_against").alias("goals_against"),
                     _sum_or_null("points").alias("points"))
                .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")))
-    order = Window.partitionBy("edition_id", "match_group").orderBy(
+    order = Window.partitionBy(per[0], "match_group").orderBy(
         F.col("points").desc_nulls_last(), F.col("goal_difference").desc_nulls_last(),
         F.col("goals_for").desc_nulls_last(), F.col("team").asc_nulls_last())
     return grouped.select(
-        "edition_id", "year", "match_group", "team", "played", "won", "drawn", "lost",
+        *per, "match_group", "team", "played", "won", "drawn", "lost",
         "goals_for", "goals_against", "goal_difference", "points",
         F.row_number().over(order).cast("long").alias("position"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.operators import (documents, marts, matches, quality, ranking, ratings, reports,
+from goalline.operators import (documents, goal_lists, histories, marts, matches, quality, ranking, ratings, reports,
                                  sketches, staging)
 from goalline.plans import refresh, service
 from goalline.plans.layers import Layers
@@ -176,6 +176,40 @@ def all_time_scorers(spark: SparkSession, root: str) -> DataFrame:
         "player", "team", "editions", "goals", "overall_rank")
 
 
+# ---- histories and goal lists --------------------------------------------------
+
+def match_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What successive documents said about every match, and from when to when."""
+    return histories.match_versions(_docs(spark, root))
+
+
+def edition_points_race(spark: SparkSession, root: str) -> DataFrame:
+    """Group points and positions in every valid fetch of an edition."""
+    return histories.edition_points_race(_docs(spark, root))
+
+
+def daily_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each daily run held, added, replaced and rejected."""
+    return histories.daily_run_log(_docs(spark, root))
+
+
+def goal_event_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How far the listed goals of each edition account for its scores."""
+    lay = layers(spark, root, with_catalog=False)
+    return goal_lists.goal_event_coverage(lay.outcomes, lay.staged_goals)
+
+
+def comeback_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Matches won after trailing, with the goal that turned them."""
+    lay = layers(spark, root, with_catalog=False)
+    return goal_lists.comeback_wins(lay.decided, lay.staged_goals)
+
+
+def team_name_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings that split a team's record, with the one to use instead."""
+    return goal_lists.team_name_repairs(layers(spark, root, with_catalog=False).staged_matches)
+
+
 # ---- reports -----------------------------------------------------------------
 
 def list_tournaments(spark: SparkSession, root: str) -> DataFrame:
