@@ -11,18 +11,22 @@ from goalline.llm.storage import stored
 def connected(links: DataFrame) -> DataFrame:
     """Classes (id, class_id) of the ids linked by columns ``a`` and ``b``.
 
-    The class id is the smallest id of the class. Each pass hangs every id and its
-    larger neighbours onto the smallest neighbour it knows, so long chains shrink
-    quickly. Every pass is stored, and only a checksum reaches the driver.
+    The class id is the smallest id of the class. Each pass first hangs all smaller
+    neighbours of an id onto the smallest of them, which joins them, then all larger
+    neighbours onto the smallest neighbour, so long chains shrink quickly. It ends
+    when every class is a star around its smallest id. Every pass is stored, and
+    only a checksum reaches the driver.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .where("u > v").distinct(), "links")
     before = None
     while (now := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()) != before:
         before = now
+        smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+        joined = edges.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = stored(joined.unionByName(smallest.withColumnRenamed("m", "v")).distinct(), "links")
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        nearest = stored(both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")), "nearest")
-        hung = edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(nearest, "u").select("v", "m")
-        edges = stored(hung.toDF("u", "v").unionByName(nearest.where("u > m").toDF("u", "v")).distinct(), "links")
+        nearest = both.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m"))
+        edges = stored(edges.join(nearest, "v").select("u", F.least("v", "m").alias("v")).distinct(), "links")
     return (edges.select(F.col("u").alias("id"), F.col("v").alias("class_id"))
             .unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("class_id")).distinct()))
