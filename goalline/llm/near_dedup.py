@@ -5,16 +5,18 @@ process over time and weight, the weight axis being cut into levels 1, 2, 4, 8
 and so on; a shingle that occurs w times sees the points below weight w. The
 earliest point in each register is the signature, and two signatures agree in a
 register with a probability equal to the weighted Jaccard similarity of the bags.
-Documents that agree in all registers of a band are compared exactly.
+Documents that agree in all registers of a band are compared exactly, unless a
+sketch of four bits of each register already shows that they differ too much.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goalline.llm import bloom
@@ -24,7 +26,9 @@ from goalline.llm.storage import stored
 
 BANDS, ROWS = 25, 5
 TICKS = float(1 << 40)  # times are whole ticks, so that sums do not depend on their order
-SIGNATURE = "id long, n_shingles long, print_a long, print_b long, bands array<long>"
+SKETCH_BITS = 4
+SPREADS = 3  # pairs whose sketches agree less than expected by so many standard deviations are not compared
+SIGNATURE = "id long, n_shingles long, print_a long, print_b long, bands array<long>, sketch array<long>"
 
 
 def signatures(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, docs: int, registers: int) -> np.ndarray:
@@ -73,12 +77,40 @@ def _scatter_points(out, doc, key, weight, level, horizon) -> None:
         doc, weight, floor, rate, seed, at, end = (x[alive] for x in (doc, weight, floor, rate, seed, at, end))
 
 
+def sketches(signed: np.ndarray) -> np.ndarray:
+    """The lowest bits of scrambled registers: for each 64 registers, one word of every bit."""
+    bits = mix(signed ^ PRIME)
+    words = []
+    for start in range(0, signed.shape[1], 64):
+        part = bits[:, start:start + 64]
+        place = np.arange(part.shape[1], dtype=np.uint64)
+        words += [(((part >> np.uint64(k)) & np.uint64(1)) << place).sum(axis=1, dtype=np.uint64)
+                  for k in range(SKETCH_BITS)]
+    return np.stack(words, axis=1).view(np.int64)
+
+
+def _differing(one: str, other: str) -> Column:
+    """In how many registers two sketches differ."""
+    words = -(-BANDS * ROWS // 64)
+    return sum((F.bit_count(reduce(Column.bitwiseOR, [F.col(one)[k].bitwiseXOR(F.col(other)[k])
+                                                      for k in range(w * SKETCH_BITS, (w + 1) * SKETCH_BITS)]))
+                for w in range(words)), F.lit(0))
+
+
+def most_differing(similarity: float) -> int:
+    """The most registers in which sketches of texts of that similarity differ, but for rare accidents."""
+    registers, share = BANDS * ROWS, (1 - similarity) * (1 - 0.5 ** SKETCH_BITS)
+    return int(registers * share + SPREADS * (registers * share * (1 - share)) ** 0.5)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in small_batches(batch.column(1)):
             n = len(texts)
             doc, key, weight = shingle_bags(texts)
-            signed = signatures(doc, key, weight, n, BANDS * ROWS).view(np.uint64).reshape(n, BANDS, ROWS)
+            signed = signatures(doc, key, weight, n, BANDS * ROWS).view(np.uint64)
+            sketch = sketches(signed)
+            signed = signed.reshape(n, BANDS, ROWS)
             band = np.arange(BANDS, dtype=np.uint64)[None, :]
             for r in range(ROWS):
                 band = mix(band * PRIME + signed[:, :, r])
@@ -87,33 +119,33 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums = np.zeros(n, np.uint64)
                 np.add.at(sums, doc, mix(key * PRIME + np.uint64(salt)) * weight.astype(np.uint64))
                 prints.append(pa.array(sums.view(np.int64)))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)),
-                                             pa.array(band.reshape(-1).view(np.int64)))
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]),
+                                              pa.array(x.reshape(-1).view(np.int64))) for x in (band, sketch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(start, n), pa.array(np.bincount(doc, weight, n).astype(np.int64)), *prints,
-                 lists], ["id", "n_shingles", "print_a", "print_b", "bands"])
+                 *lists], ["id", "n_shingles", "print_a", "print_b", "bands", "sketch"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Weighted Jaccard similarity of the whole bags of each pair of texts."""
-    last: dict[int, tuple] = {}
+def similarities(texts: pa.Array, others: pa.Array) -> np.ndarray:
+    """Weighted Jaccard similarity of the whole shingle bags of each text and its partner."""
+    n = len(texts)
+    sides = [shingle_bags(side) for side in (texts, others)]
+    pair, key, weight = (np.concatenate(x) for x in zip(*sides, strict=True))
+    # Sorted by pair and shingle, a shingle of both sides stands next to itself.
+    both = (pair.astype(np.uint64) << np.uint64(44)) | key
+    order = np.argsort(both, kind="stable")
+    pair, both, weight = pair[order], both[order], weight[order]
+    twice = np.flatnonzero(both[1:] == both[:-1])
+    shared = np.bincount(pair[twice], np.minimum(weight[twice], weight[twice + 1]), n)
+    return shared / np.maximum(np.bincount(pair, weight, n) - shared, 1)
 
-    def bag(i, text):
-        if i not in last:
-            if len(last) > 1:  # pairs arrive sorted by one side, so the last two suffice
-                last.pop(next(iter(last)))
-            last[i] = shingle_bags(pa.array([text], pa.large_string()))[1:]
-        return last[i]
 
+def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = []
-        for b, a, text_b, text_a in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            (keys_b, n_b), (keys_a, n_a) = bag(b, text_b), bag(a, text_a)
-            _, in_a, in_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
-            shared = np.minimum(n_a[in_a], n_b[in_b]).sum()
-            similar.append(bool(shared >= least * (n_a.sum() + n_b.sum() - shared)))
-        yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), pa.array(similar, pa.bool_())],
-                                         ["a", "b", "similar"])
+        for start, texts in small_batches(batch.column(2)):
+            a, b = (batch.column(k).slice(start, len(texts)) for k in (0, 1))
+            similar = similarities(texts, batch.column(3).slice(start, len(texts))) >= least
+            yield pa.RecordBatch.from_arrays([a, b, pa.array(similar)], ["a", "b", "similar"])
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -121,7 +153,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     def side(name: str) -> DataFrame:
         return texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
 
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("b", "a", "text_b", "text_a")
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return stored(joined.mapInArrow(lambda batches: _compare(batches, least), "a long, b long, similar boolean"),
                   "compared")
 
@@ -140,14 +172,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     .mapInArrow(_sign, SIGNATURE), "signatures")
     usable = signed.where("n_shingles > 0 AND id IS NOT NULL")
     # Equal bags are one text from here on.
-    texts = stored(usable.groupBy("print_a", "print_b").agg(F.min_by("bands", "id").alias("bands"),
-                                                            F.min("id").alias("rep")), "distinct-bags")
+    texts = stored(usable.groupBy("print_a", "print_b").agg(F.min_by(F.struct("bands", "sketch"), "id").alias("s"),
+                                                            F.min("id").alias("rep"))
+                   .select("print_a", "print_b", "rep", "s.*"), "distinct-bags")
     banded = texts.select(F.explode("bands").alias("key"), F.col("rep").alias("id"))
     shared = stored(banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-keys")
     shared = stored(banded.join(shared, "key"), "shared-buckets")
     # Documents that share buckets with the most others are likely originals.
     weight = stored(shared.groupBy("id").agg(F.sum("n").alias("weight")), "bucket-weights")
-    buckets = stored(shared.join(weight, "id").select("key", "id", "weight"), "buckets")
+    sketch = texts.select(F.col("rep").alias("id"), "sketch")
+    buckets = stored(shared.join(weight.join(sketch, "id"), "id").select("key", "id", "weight", "sketch"), "buckets")
     classes = _resolve(buckets, _paired_texts(docs, buckets, id_col, text_col), similarity)
     named = (usable.select("id", "print_a", "print_b")
              .join(texts.select("print_a", "print_b", "rep"), ["print_a", "print_b"])
@@ -169,22 +203,26 @@ def _paired_texts(docs: DataFrame, buckets: DataFrame, id_col: str, text_col: st
 def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Classes of the linked documents, missing no link between two that share a bucket.
 
-    First every document meets the one in its buckets that shares buckets with the
-    most others, which joins most copies. Then, in buckets that still hold several
-    classes, members outside the largest class meet all members of other classes.
-    Only some do in a pass if there are many; as classes merge, few are left for
-    the next one.
+    In each bucket the document that shares buckets with the most others is the hub.
+    First every document meets the hub it resembles most, which joins most copies.
+    Then, in buckets that still hold several classes, members outside the largest
+    class meet all members of other classes. Only some do in a pass if there are
+    many; as classes merge, few are left for the next one. The joins themselves leave
+    out pairs whose sketches differ too much.
     """
-    hub = F.struct("weight", (-F.col("id")).alias("id"))
-    hubs = stored(buckets.groupBy("key").agg(F.max(hub).alias("hub")), "bucket-hubs")
-    first = (buckets.join(hubs, "key").where("id != -hub.id").groupBy("id").agg(F.max("hub").alias("hub"))
-             .select(F.greatest("id", -F.col("hub.id")).alias("a"), F.least("id", -F.col("hub.id")).alias("b")).distinct())
+    most_apart = most_differing(similarity)
+    hubs = stored(buckets.groupBy("key").agg(F.max(F.struct("weight", -F.col("id"), "sketch")).alias("hub"))
+                  .select("key", (-F.col("hub.col2")).alias("hub"), F.col("hub.sketch").alias("hub_sketch")), "bucket-hubs")
+    apart = _differing("sketch", "hub_sketch")
+    first = (buckets.join(hubs, "key").where("id != hub").where(apart <= most_apart)
+             .groupBy("id").agg(F.min(F.struct(apart.alias("apart"), "hub")).alias("best"))
+             .select(F.greatest("id", "best.hub").alias("a"), F.least("id", "best.hub").alias("b")).distinct())
     compared = _compared(first, texts, similarity)
-    width = 4
+    width = 64
     while True:
         classes = stored(connected(compared.where("similar")), "classes")
         members = stored(buckets.join(classes, "id", "left")
-                         .select("key", "id", F.coalesce("class_id", "id").alias("class_id")), "bucket-classes")
+                         .select("key", "id", "sketch", F.coalesce("class_id", "id").alias("class_id")), "bucket-classes")
         sizes = members.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"))
         mixed = stored(sizes.groupBy("key").agg(F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"))
                        .select("key", F.col("main.class_id").alias("main"), (F.col("n") - F.col("main.n")).alias("others"))
@@ -195,14 +233,16 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
         open_members = stored(members.join(mixed, "key"), "open-members")
         chance = F.pmod(F.xxhash64("id", F.lit(width)), F.lit(1 << 20)) * F.col("others") < F.lit(width << 20)
         askers = stored(open_members.where(F.col("class_id") != F.col("main")).where(chance)
-                        .select("key", F.col("id").alias("asker"), F.col("class_id").alias("own")), "askers")
+                        .select("key", F.col("id").alias("asker"), F.col("class_id").alias("own"),
+                                F.col("sketch").alias("asker_sketch")), "askers")
         pairs = (open_members.join(askers, "key").where("class_id != own")
+                 .where(_differing("sketch", "asker_sketch") <= most_apart)
                  .select(F.greatest("id", "asker").alias("a"), F.least("id", "asker").alias("b")).distinct()
                  .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
         compared = stored(compared.unionByName(_compared(pairs, texts, similarity)), "compared")
         if most <= width:
             return stored(connected(compared.where("similar")), "classes")
-        width *= 8
+        width *= 64
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
