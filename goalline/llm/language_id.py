@@ -24,7 +24,7 @@ LETTER = r"\p{L}"
 SIZES = (1, 2, 3)
 BUCKETS = 1 << 16
 SCALE = 100.0  # term frequencies are shares of a text; this brings weights near one
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 
 def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +129,7 @@ def _fit(examples: pd.DataFrame, idf: np.ndarray) -> LanguageModel:
     rows = []
     for text in examples["text"]:
         buckets, n = np.unique(ngram_buckets([text])[0], return_counts=True)
-        rows.append((buckets, n / max(n.sum(), 1) * SCALE * idf[buckets]))
+        rows.append((buckets.astype(np.int32), (n / max(n.sum(), 1) * SCALE * idf[buckets]).astype(np.float32)))
     held = np.arange(len(rows)) % 5 == 4  # for the temperature
     weights, bias = follow_the_regularised_leader([r for r, h in zip(rows, held, strict=True) if not h],
                                                   answers[~held], len(languages))
@@ -179,21 +179,21 @@ def predict(docs: DataFrame, model: LanguageModel | None, text_col: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS weights for each language
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         for batch in batches:
-            for start, part in small_batches(batch.column(1), BATCH_BYTES):
-                names, scores = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
+            names, scores = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
+            for start, part in small_batches(batch, BATCH_BYTES):
                 texts = part.to_pylist()
                 some = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if known else []
                 if some:
                     chances = known.probabilities([texts[i] for i in some])
                     best = chances.argmax(axis=1)
-                    names[some] = np.array(known.languages, object)[best]
-                    scores[some] = chances[np.arange(len(some)), best]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), pa.array(names, pa.string()),
-                                                  pa.array(scores)], ["row", "lang_pred", "score"])
+                    names[start + np.array(some)] = np.array(known.languages, object)[best]
+                    scores[start + np.array(some)] = chances[np.arange(len(some)), best]
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    # Only texts go to Python. Were the function deterministic, a filter on its result would run it twice.
+    judge = F.arrow_udf(run, "lang_pred string, score double").asNondeterministic()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    schema = f"row {docs.select(row).schema[0].dataType.simpleString()}, lang_pred string, score double"
-    return docs.select(row, F.col(text_col).alias("text")).mapInArrow(run, schema)
+    return docs.select(row, judge(F.col(text_col)).alias("judged")).select("row", "judged.*")
