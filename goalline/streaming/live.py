@@ -93,9 +93,6 @@ class LiveTables:
         schema = self._schema_of(name)
         return self._read(name, schema)
 
-    def load_log(self) -> DataFrame:
-        return self._read("load_log", "batch_id long, editions long, matches long, bucket int")
-
     def _schema_of(self, name: str):
         empty = Layers.from_current(self.spark.createDataFrame([], schemas.RAW_STORED).drop("bucket"),
                                     persist=False)
