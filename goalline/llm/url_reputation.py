@@ -3,7 +3,8 @@
 A host's share of bad pages is estimated with beta-binomial priors that shrink
 from host to registered domain to suffix to all pages, so that a host with few
 judged pages is judged mostly by its surroundings. A host is blocked when even
-the lower bound of its posterior share of bad pages is too high.
+the lower bound of its posterior share of bad pages is too high, by itself or
+against the share among all pages.
 """
 
 from __future__ import annotations
@@ -76,18 +77,22 @@ def _concentration(groups: DataFrame) -> float:
 
 
 def host_reputation(outcomes: DataFrame, max_bad_share: float = 0.5, z: float = 1.645,
-                    long_suffixes: Iterable[str] = ()) -> DataFrame:
+                    long_suffixes: Iterable[str] = (), max_times_usual: float = 2.0) -> DataFrame:
     """Posterior of each host's share of bad pages from judged pages (url, bad).
 
     Returns host, n_judged, bad_share, bad_share_low and blocked. Rows with a null
     outcome are ignored. ``z`` sets how sure the lower bound is (one-sided 95 %).
+    A host is blocked when that bound exceeds ``max_bad_share``, or the share of bad
+    pages in the whole table ``max_times_usual`` times: where few pages are bad, a
+    host can be far worse than the others with most of its pages still good.
     """
     judged = outcomes.where("bad IS NOT NULL").select(url_host(F.col("url")).alias("host"), F.col("bad").cast("long"))
     level = with_levels(judged.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")),
                         long_suffixes)
     hosts = stored(level, "host-outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    prior = F.lit((total["bad"] + 1) / (total["n"] + 2) if total["n"] else 0.5)
+    usual = (total["bad"] + 1) / (total["n"] + 2) if total["n"] else 0.5
+    prior = F.lit(usual)
     means = None
     for k, name in enumerate(LEVELS):
         keys = [*LEVELS[:k][-1:], name]
@@ -102,7 +107,7 @@ def host_reputation(outcomes: DataFrame, max_bad_share: float = 0.5, z: float =
     low = F.col("mean") - z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
     return posterior.select("host", F.col("n").alias("n_judged"), F.col("mean").alias("bad_share"),
                             F.greatest(low, F.lit(0.0)).alias("bad_share_low"),
-                            (low > max_bad_share).alias("blocked"))
+                            (low > min(max_bad_share, max_times_usual * usual)).alias("blocked"))
 
 
 def page_outcomes(pages: DataFrame, max_symbol_share: float = 0.02) -> DataFrame:

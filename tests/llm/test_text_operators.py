@@ -98,6 +98,18 @@ def test_url_rules_and_reputation(spark):
                    5: ("good.org", "", None, "allow")}
 
 
+def test_host_of_many_bad_pages_is_blocked(spark):
+    # Made-up pages: half of one host's are full of symbols, and one in 20 of the others'.
+    def page(host, i, every):
+        return f"http://{host}/{i}", f"<p>{'$$$ *** ' * 5 if i % every == 0 else ''}{LONG[:200]}</p>"
+
+    hosts = {"pills.example.com": 2} | {f"h{k}.example.{('com', 'org')[k % 2]}": 20 for k in range(20)}
+    pages = spark.createDataFrame([page(h, i, every) for h, every in hosts.items() for i in range(40)], "url string, html string")
+    reputation = url_reputation.host_reputation(url_reputation.page_outcomes(pages))
+    judged = url_reputation.judge_urls(pages, reputation).groupBy("verdict").agg(F.collect_set("host").alias("hosts")).collect()
+    assert {r.verdict: set(r.hosts) for r in judged} == {"block": {"pills.example.com"}, "allow": set(hosts) - {"pills.example.com"}}
+
+
 def test_best_cuts_against_all_choices():
     places = np.array([0, 3, 4, 9, 10, 13, 17, 18, 21])
     penalties = np.array([0, 1, 5, 0, 3, 0, 2, 1, 0.0])
