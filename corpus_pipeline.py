@@ -19,8 +19,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is doubtful."""
-    judged = language_id.predict(docs, language_id.train(docs))
+    """Drop documents without a letter and those whose language is doubtful.
+
+    If no document with a letter has a known language, there is nothing to learn
+    from: then no language counts as doubtful, and all documents with a letter stay.
+    """
+    model = language_id.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(language_id.LETTER))
+    judged = language_id.predict(docs, model)
     return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)) \
         .select("row.*")
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from goalline.llm import (bpe, chat_format, exact_dedup, language_id, line_dedup, near_dedup, packing, quality_rules,
                           url_reputation, warc)
 from goalline.llm.components import connected
@@ -172,6 +173,13 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.predict(table, None).collect()} == {"und"}
 
 
+def test_corpus_without_known_languages_is_kept(spark):
+    rows = [(0, "kata moru", None), (1, "12 !", None), (2, None, None), (3, "é", None), (4, "12", "aa")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
 def test_archive_round_trip(spark, scratch_dir):
     rows = [(1, "http://a/x", "same\r\n\r\nWARC/1.1\r\n"), (2, None, "same\r\n\r\nWARC/1.1\r\n"), (3, "b", None), (4, "c", "é")]
     captures = spark.createDataFrame(rows, "capture_id long, url string, payload string").withColumn(
