@@ -27,7 +27,7 @@ from goalline.llm.storage import stored
 BANDS, ROWS = 25, 5
 TICKS = float(1 << 40)  # times are whole ticks, so that sums do not depend on their order
 SKETCH_BITS = 4
-SPREADS = 3  # pairs whose sketches agree less than expected by so many standard deviations are not compared
+SPREADS = 5  # pairs whose sketches agree less than expected by so many standard deviations are not compared
 SIGNATURE = "id long, n_shingles long, print_a long, print_b long, bands array<long>, sketch array<long>"
 
 

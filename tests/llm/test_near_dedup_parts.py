@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from math import comb
 
 import pyarrow as pa
 import pytest
 
 from goalline.llm.components import connected
-from goalline.llm.near_dedup import similarities
+from goalline.llm.near_dedup import BANDS, ROWS, SKETCH_BITS, most_differing, similarities
 
 
 def test_components_joined_only_through_a_larger_id(spark):
@@ -27,3 +28,11 @@ def test_similarities_equal_counted_shingles():
     got = similarities(pa.array(texts, pa.large_string()), pa.array(others, pa.large_string()))
     want = [(bag(a) & bag(b)).total() / max((bag(a) | bag(b)).total(), 1) for a, b in zip(texts, others, strict=True)]
     assert got.tolist() == pytest.approx(want)
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.81, 0.85, 0.9])
+def test_sketches_lose_fewer_pairs_than_bands(similarity):
+    registers, differs = BANDS * ROWS, (1 - similarity) * (1 - 0.5 ** SKETCH_BITS)
+    lost = sum(comb(registers, k) * differs ** k * (1 - differs) ** (registers - k)
+               for k in range(most_differing(similarity) + 1, registers + 1))
+    assert lost < (1 - 0.8 ** ROWS) ** BANDS / 4
