@@ -24,13 +24,23 @@ from goalline.llm.components import connected
 from goalline.llm.shingles import PRIME, mix, shingle_bags, small_batches
 from goalline.llm.storage import stored
 
-BANDS, ROWS = 25, 5
+REGISTERS = 125
+MOST_MISSED = 1 / 20_000  # of the pairs that are just similar enough, those that may share no band
 TICKS = float(1 << 40)  # times are whole ticks, so that sums do not depend on their order
 SKETCH_BITS = 4
 SPREADS = 5  # pairs whose sketches agree less than expected by so many standard deviations are not compared
 SIGNATURE = "id long, n_shingles long, print_a long, print_b long, bands array<long>, sketch array<long>"
 
 
+def bands_and_rows(similarity: float) -> tuple[int, int]:
+    """The longest bands, and how many of them, that miss hardly any pair of that similarity."""
+    for rows in range(REGISTERS, 0, -1):
+        bands = REGISTERS // rows
+        if 0 < similarity <= 1 and (1 - similarity ** rows) ** bands <= MOST_MISSED:
+            return bands, rows
+    raise ValueError(f"similarity must be from 0.08 to 1, not {similarity}")
+
+
 def signatures(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, docs: int, registers: int) -> np.ndarray:
     """BagMinHash signature of each bag: the earliest tick in each register.
 
@@ -91,7 +101,7 @@ def sketches(signed: np.ndarray) -> np.ndarray:
 
 def _differing(one: str, other: str) -> Column:
     """In how many registers two sketches differ."""
-    words = -(-BANDS * ROWS // 64)
+    words = -(-REGISTERS // 64)
     return sum((F.bit_count(reduce(Column.bitwiseOR, [F.col(one)[k].bitwiseXOR(F.col(other)[k])
                                                       for k in range(w * SKETCH_BITS, (w + 1) * SKETCH_BITS)]))
                 for w in range(words)), F.lit(0))
@@ -99,20 +109,20 @@ def _differing(one: str, other: str) -> Column:
 
 def most_differing(similarity: float) -> int:
     """The most registers in which sketches of texts of that similarity differ, but for rare accidents."""
-    registers, share = BANDS * ROWS, (1 - similarity) * (1 - 0.5 ** SKETCH_BITS)
+    registers, share = REGISTERS, (1 - similarity) * (1 - 0.5 ** SKETCH_BITS)
     return int(registers * share + SPREADS * (registers * share * (1 - share)) ** 0.5)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in small_batches(batch.column(1)):
             n = len(texts)
             doc, key, weight = shingle_bags(texts)
-            signed = signatures(doc, key, weight, n, BANDS * ROWS).view(np.uint64)
+            signed = signatures(doc, key, weight, n, REGISTERS).view(np.uint64)
             sketch = sketches(signed)
-            signed = signed.reshape(n, BANDS, ROWS)
-            band = np.arange(BANDS, dtype=np.uint64)[None, :]
-            for r in range(ROWS):
+            signed = signed[:, :bands * rows].reshape(n, bands, rows)
+            band = np.arange(bands, dtype=np.uint64)[None, :]
+            for r in range(rows):
                 band = mix(band * PRIME + signed[:, :, r])
             prints = []
             for salt in (1, 2):
@@ -164,12 +174,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Two documents are linked when the weighted Jaccard similarity of their
     shingle bags reaches ``similarity``; classes are the connected components,
-    named by their smallest id, which is the one kept. Texts without words, null
+    named by their smallest id, which is the one kept. ``similarity`` can be from 0.08
+    to 1; the lower it is, the more documents are compared. Texts without words, null
     ones included, are similar to nothing. Ids must be unique whole numbers; rows
     with a null id form no class and are kept.
     """
+    bands, rows = bands_and_rows(similarity)
     signed = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-                    .mapInArrow(_sign, SIGNATURE), "signatures")
+                    .mapInArrow(lambda batches: _sign(batches, bands, rows), SIGNATURE), "signatures")
     usable = signed.where("n_shingles > 0 AND id IS NOT NULL")
     # Equal bags are one text from here on.
     texts = stored(usable.groupBy("print_a", "print_b").agg(F.min_by(F.struct("bands", "sketch"), "id").alias("s"),

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from goalline.llm.components import connected
-from goalline.llm.near_dedup import BANDS, ROWS, SKETCH_BITS, most_differing, similarities
+from goalline.llm.near_dedup import (REGISTERS, SKETCH_BITS, bands_and_rows, most_differing, near_duplicate_classes,
+                                     similarities)
 
 
 def test_components_joined_only_through_a_larger_id(spark):
@@ -32,7 +33,25 @@ def test_similarities_equal_counted_shingles():
 
 @pytest.mark.parametrize("similarity", [0.8, 0.81, 0.85, 0.9])
 def test_sketches_lose_fewer_pairs_than_bands(similarity):
-    registers, differs = BANDS * ROWS, (1 - similarity) * (1 - 0.5 ** SKETCH_BITS)
-    lost = sum(comb(registers, k) * differs ** k * (1 - differs) ** (registers - k)
-               for k in range(most_differing(similarity) + 1, registers + 1))
-    assert lost < (1 - 0.8 ** ROWS) ** BANDS / 4
+    differs = (1 - similarity) * (1 - 0.5 ** SKETCH_BITS)
+    lost = sum(comb(REGISTERS, k) * differs ** k * (1 - differs) ** (REGISTERS - k)
+               for k in range(most_differing(similarity) + 1, REGISTERS + 1))
+    assert lost < (1 - 0.8 ** 5) ** 25 / 4  # 25 bands of 5 registers
+
+
+def test_bands_suit_the_similarity():
+    assert bands_and_rows(0.8) == (25, 5)
+    for similarity in (0.1, 0.3, 0.5, 0.6, 0.7, 0.9, 1.0):
+        bands, rows = bands_and_rows(similarity)
+        assert bands * rows <= REGISTERS and (1 - similarity ** rows) ** bands <= 1 / 20_000
+    for similarity in (0, 0.05, 1.1):
+        with pytest.raises(ValueError):
+            bands_and_rows(similarity)
+
+
+def test_pairs_of_low_similarity_are_found(spark):
+    # 100 shingles each, of which 68 are shared: a similarity of 68 / 132.
+    texts = [(2 * k + side, " ".join(f"{k}-{i if i < 72 else (side, i)}".replace(" ", "") for i in range(104)))
+             for k in range(40) for side in (0, 1)]
+    classes = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"), similarity=0.5)
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i // 2 * 2 for i in range(80)}
