@@ -21,6 +21,7 @@ from goalline.llm.shingles import PRIME, mix, small_batches, word_hashes
 from goalline.llm.storage import stored
 
 COUNTERS = 1 << 18
+RUN = 1 << 20  # lines sorted at once
 LINE_SET = "id long, line int, size int, print long, sketch long, anchors array<long>, first array<long>"
 
 
@@ -46,6 +47,19 @@ def least_shared(size: np.ndarray, similarity: float) -> np.ndarray:
     return np.ceil(similarity * size - 1e-9).astype(np.int64)
 
 
+def distinct_words(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and 44-bit key of every distinct word of each line, sorted."""
+    found = []
+    for start in range(0, len(offsets) - 1, RUN):  # a line's number within its run fits above the word
+        ends = offsets[start:start + RUN + 1]
+        line = np.repeat(np.arange(len(ends) - 1, dtype=np.uint64), np.diff(ends))
+        key = np.sort(line << np.uint64(44) | words[ends[0]:ends[-1]])
+        key = key[np.concatenate(([True], key[1:] != key[:-1]))] if len(key) else key
+        found.append(((key >> np.uint64(44)).astype(np.int64) + start, key & np.uint64((1 << 44) - 1)))
+    lines, keys = zip(*found, strict=True) if found else ([np.empty(0, np.int64)], [np.empty(0, np.uint64)])
+    return np.concatenate(lines), np.concatenate(keys)
+
+
 def line_sets(texts: pa.Array, rarity: np.ndarray, similarity: float):
     """For every line with a word: text, line number, set size, fingerprint, sketch, anchors, and its first words.
 
@@ -55,11 +69,8 @@ def line_sets(texts: pa.Array, rarity: np.ndarray, similarity: float):
     split = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     ends = np.asarray(split.offsets).astype(np.int64) - split.offsets[0].as_py()
     words, offsets = word_hashes(split.flatten())
-    line = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)).astype(np.uint64)
     order = rarity[(words % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-    key = np.sort(line << np.uint64(44) | order << np.uint64(36) | words >> np.uint64(28))
-    key = key[np.concatenate(([True], key[1:] != key[:-1]))] if len(key) else key
-    line, word = (key >> np.uint64(44)).astype(np.int64), key & np.uint64((1 << 44) - 1)
+    line, word = distinct_words(order << np.uint64(36) | words >> np.uint64(28), offsets)
     starts = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1]))) if len(line) else np.empty(0, np.int64)
     size = np.diff(np.append(starts, len(line)))
     mixed = mix(word * PRIME)

@@ -70,6 +70,14 @@ def test_repeated_lines(spark):
     assert got == {0: (f"{line}\n\nx", []), 1: (far, [0]), 2: (None, []), 3: ("", []), 4: ("y", [0])}
 
 
+def test_lines_beyond_a_million_keep_their_own_words():
+    rarity = np.zeros(line_dedup.COUNTERS, np.uint8)
+    lines = ["a b c d", *[""] * ((1 << 20) - 1), "e f g h i", "a b c d"]
+    text, line, size, prints, *_ = line_dedup.line_sets(pa.array(["x", "\n".join(lines)]), rarity, 0.8)
+    assert text.tolist() == [0, 1, 1, 1] and line.tolist() == [0, 0, 1 << 20, (1 << 20) + 1]
+    assert size.tolist() == [1, 4, 5, 4] and prints[1] == prints[3] != prints[2]
+
+
 def test_quality_statistics_and_learned_rule(spark):
     repeated = " ".join(WORDS[:10] * 2)
     table = docs(spark, [None, repeated, "a b\na b\n#$ c", LONG])
