@@ -47,6 +47,11 @@ def least_shared(size: np.ndarray, similarity: float) -> np.ndarray:
     return np.ceil(similarity * size - 1e-9).astype(np.int64)
 
 
+def least_size(similarity: float) -> int:
+    """Words of the smallest set that can be similar enough to an unequal one, which has at least one word more."""
+    return max(int(np.ceil(similarity / (1 - similarity) - 1e-6)), 1) if similarity < 1 else np.iinfo(np.int32).max
+
+
 def distinct_words(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line and 44-bit key of every distinct word of each line, sorted."""
     found = []
@@ -79,7 +84,7 @@ def line_sets(texts: pa.Array, rarity: np.ndarray, similarity: float):
     bits = np.uint64(1) << (mixed >> np.uint64(58))
     sketch = np.bitwise_xor.reduceat(bits, starts) if len(starts) else bits
     anchors = [f.reduceat(mixed, starts) if len(starts) else mixed for f in (np.minimum, np.maximum)]
-    prefix = np.where(size < 4, 0, size - least_shared(size, similarity) + 1)  # smaller sets match equal ones only
+    prefix = np.where(size < least_size(similarity), 0, size - least_shared(size, similarity) + 1)
     place = np.arange(len(line)) - np.repeat(starts, size)
     first = word[place < np.repeat(prefix, size)]
     text = np.searchsorted(ends, line[starts], "right") - 1
@@ -129,7 +134,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     at = F.struct("id", "line")
     sets = stored(lines.groupBy("print").agg(F.min(F.struct(at.alias("at"), "size", "sketch", "anchors", "first")).alias("s"))
                   .select("print", "s.*"), "distinct-sets")
-    matched = stored(_matched(sets.where("size >= 4"), docs, similarity), "matched-sets")
+    matched = stored(_matched(sets.where(F.col("size") >= least_size(similarity)), docs, similarity), "matched-sets")
     known = sets.select("print", F.col("at").alias("first_at"))
     copies = lines.select("id", "line", "print", at.alias("at")).join(known, "print").where("at > first_at")
     originals = sets.join(matched, "print", "left_semi").select("at.id", "at.line")

@@ -70,6 +70,12 @@ def test_repeated_lines(spark):
     assert got == {0: (f"{line}\n\nx", []), 1: (far, [0]), 2: (None, []), 3: ("", []), 4: ("y", [0])}
 
 
+def test_short_lines_of_low_similarity(spark):
+    assert [line_dedup.least_size(s) for s in (0.5, 0.6, 0.75, 0.8, 0.9)] == [1, 2, 3, 4, 9]
+    got = line_dedup.remove_repeated_lines(docs(spark, ["a b c\nd e", "a b\nd f"]), similarity=0.6).collect()
+    assert {r.doc_id: r.removed for r in got} == {0: [], 1: [0]}
+
+
 def test_lines_beyond_a_million_keep_their_own_words():
     rarity = np.zeros(line_dedup.COUNTERS, np.uint8)
     lines = ["a b c d", *[""] * ((1 << 20) - 1), "e f g h i", "a b c d"]
