@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goalline.llm import (bpe, exact_dedup, language_id, line_dedup, near_dedup, packing, quality_rules,
-                          url_reputation)
+                          ranked_bpe, url_reputation)
 from goalline.llm.url_reputation import UrlRule
 
 URL_RULES = (UrlRule("net/", "block"), UrlRule("example.net/en/", "allow"),
@@ -62,6 +62,14 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def ranked_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document with the ranked vocabulary, decode it again, and fingerprint both results."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = ranked_bpe.encode_and_decode(_table(spark, sf_dir, "documents"), ranks)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document with a model that a third of them had no part in."""
     docs = _table(spark, sf_dir, "documents")
