@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from goalline.llm.bpe import PIECES, binary_runs, cut_words, gather
 from goalline.llm.shingles import PRIME, mix, small_batches, text_bytes
 
-REMEMBERED = 100_000  # merged pieces that a worker keeps, each of at most so many bytes:
+REMEMBERED = 300_000  # merged pieces that a worker keeps, each of at most so many bytes:
 SHORT = 64
 
 
@@ -105,19 +105,9 @@ class RankedVocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece after all merges, the leftmost of equal rank first."""
-        n = len(piece)
+        n, rank_of = len(piece), self.ranks.get
         end, before = [*range(1, n + 1)], [*range(-1, n - 1)]  # of the part that starts at each byte
-        heap = []
-
-        def offer(start: int, stop: int) -> None:
-            rank = self.ranks.get(piece[start:stop])
-            if rank is not None:
-                heappush(heap, (rank, start, stop))
-
-        for i in range(n - 1):
-            rank = self.ranks.get(piece[i:i + 2])
-            if rank is not None:
-                heap.append((rank, i, i + 2))
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(piece[i:i + 2])) is not None]
         heapify(heap)
         while heap:
             _, start, stop = heappop(heap)
@@ -127,9 +117,13 @@ class RankedVocabulary:
             end[start], end[middle] = stop, 0
             if stop < n:
                 before[stop] = start
-                offer(start, end[stop])
+                after = end[stop]
+                if (rank := rank_of(piece[start:after])) is not None:
+                    heappush(heap, (rank, start, after))
             if start:
-                offer(before[start], stop)
+                left = before[start]
+                if (rank := rank_of(piece[left:stop])) is not None:
+                    heappush(heap, (rank, left, stop))
         ids, at = [], 0
         while at < n:
             ids.append(self.ranks[piece[at:end[at]]])
