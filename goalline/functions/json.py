@@ -9,15 +9,21 @@ struct loses: a member that is absent (SQL NULL) versus one that is JSON
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Variant type names that mean the JSON text was an integer literal.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
-# JSON white space: space, tab, line feed, carriage return.
 _END = "~end~"
-_OBJECT_START = r"^[ \t\n\r]*\{"
+_SPACE = " \t\n\r"  # JSON white space
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def parse(text: Column) -> Column:
@@ -26,15 +32,17 @@ def parse(text: Column) -> Column:
     The parser ignores what follows the first value. Inside an array, before a
     marker, such text makes the marker unreachable or adds elements.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = ((F.try_variant_get(framed, "$[1]", "string") == _END)
-             & (F.size(F.try_variant_get(framed, "$", "array<variant>")) == 2))
-    return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+    def only_value(framed: Column) -> Column:
+        whole = ((F.try_variant_get(framed, "$[1]", "string") == _END)
+                 & F.try_variant_get(framed, "$[2]", "variant").isNull())
+        return F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+
+    return bind(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), only_value)
 
 
 def is_object_text(text: Column) -> Column:
     """True when the (parseable) text's top-level value is an object."""
-    return text.rlike(_OBJECT_START)
+    return F.ltrim(text, F.lit(_SPACE)).startswith("{")
 
 
 def member(v: Column, path: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from goalline.operators import marts, matches, staging
 from goalline.operators.ranking import global_row_number
-from goalline.session import fresh_dir
+from goalline.session import stored
 from goalline.sources import raw as rawmod
 
 # What a match version is compared by.
@@ -20,17 +20,11 @@ HOUR = 3_600_000_000  # microseconds
 RUN_HOUR = 1  # daily runs start at 01:00 UTC
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fetched_matches(docs: DataFrame) -> DataFrame:
     """The typed matches of every distinct valid fetch, current or not."""
     valid = rawmod.classify(docs).where(F.col("reason").isNull()).select(*rawmod.RAW_COLUMNS)
     staged = staging.stage_matches(staging.match_elements(valid))
-    return _stored(staged.select("fetch_id", "fetched_at", *staging.STAGED_MATCH_COLUMNS)
+    return stored(staged.select("fetch_id", "fetched_at", *staging.STAGED_MATCH_COLUMNS)
                    .dropDuplicates(["fetch_id", "position"]), "fetched-matches")
 
 
@@ -50,7 +44,7 @@ def match_versions(docs: DataFrame) -> DataFrame:
     """
     staged = fetched_matches(docs)
     # A valid document has at least one match, so position 1 stands for the fetch.
-    fetches = _stored(global_row_number(
+    fetches = stored(global_row_number(
         staged.where("position = 1").select("edition_id", "fetch_id", "fetched_at"),
         [F.col("edition_id"), F.col("fetched_at"), F.col("fetch_id")], "seq"), "fetch-order")
     following = fetches.select("edition_id", (F.col("seq") - 1).alias("seq"), F.col("fetched_at").alias("next_at"))
@@ -74,7 +68,7 @@ def daily_run_log(docs: DataFrame) -> DataFrame:
     have a row as well.
     """
     run = F.expr(f"(unix_micros(landed_at) + {24 * HOUR - RUN_HOUR * HOUR - 1}L) div {24 * HOUR}L")
-    fetches = _stored(rawmod.classify(docs).where(F.col("landed_at").isNotNull())
+    fetches = stored(rawmod.classify(docs).where(F.col("landed_at").isNotNull())
                       .groupBy("fetch_id", "edition_id", "fetched_at", "match_count", "reason")
                       .agg(F.min(run).alias("run")), "fetch-runs")
     best = (fetches.where(F.col("reason").isNull()).groupBy("edition_id", "run")

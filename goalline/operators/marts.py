@@ -155,8 +155,12 @@ def team_records(outcomes: DataFrame) -> DataFrame:
     plain count and the second aggregate runs over one row per team and
     edition instead of one per match side.
     """
-    per_edition = team_edition_records(outcomes)
-    agg = (per_edition.groupBy("team")
+    return total_team_records(team_edition_records(outcomes))
+
+
+def total_team_records(per_edition: DataFrame, *per: str) -> DataFrame:
+    """Records per edition added up for each team, apart for each value of ``per``."""
+    agg = (per_edition.groupBy(*per, "team")
            .agg(F.count(F.lit(1)).alias("tournaments"),
                 F.min("year").alias("first_year"), F.max("year").alias("last_year"),
                 F.sum("played").alias("played"), F.sum("won").alias("won"),

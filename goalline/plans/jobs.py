@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goalline.operators import (documents, goal_lists, histories, marts, matches, quality, ranking, ratings, reports,
-                                 sketches, staging)
+from goalline.operators import (documents, goal_lists, histories, marts, matches, qualification, quality,
+                                 ranking, ratings, reports, sketches, staging)
 from goalline.plans import refresh, service
 from goalline.plans.layers import Layers
 from goalline.session import fresh_dir
@@ -27,8 +27,8 @@ def layers(spark: SparkSession, root: str, as_of=None, with_catalog: bool = True
            persist: bool = False) -> Layers:
     """The relations of one build over the landing tables under ``root``.
 
-    Without ``persist`` filters reach the scan and nothing stays cached; jobs that
-    read the same relation many times keep it.
+    Without ``persist`` filters reach the scan; jobs that read the same relation
+    many times store it first.
     """
     catalog = tables.read_edition_catalog(spark, root) if with_catalog else None
     return Layers(tables.read_edition_docs(spark, root), catalog, as_of=as_of,
@@ -178,6 +178,12 @@ def all_time_scorers(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- histories and goal lists --------------------------------------------------
 
+def qualification_outlook(spark: SparkSession, root: str, as_of: str = "2026-06-20T00:00:00Z") -> DataFrame:
+    """Which teams of running groups were sure of a place, out of reach of it, or still open at ``as_of``."""
+    lay = layers(spark, root, as_of=as_of, with_catalog=False, persist=True)
+    return qualification.qualification_outlook(lay.staged_matches, lay.standings)
+
+
 def match_versions(spark: SparkSession, root: str) -> DataFrame:
     """What successive documents said about every match, and from when to when."""
     return histories.match_versions(_docs(spark, root))
@@ -336,36 +342,29 @@ def matches_missing_teams(spark: SparkSession, root: str) -> DataFrame:
 # ---- loading, refresh and publishing -------------------------------------------
 
 def load_raw_editions(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
-    """Load all landed rows into a raw table (and quarantine) under
-    ``work_root`` (a fresh folder by default) and return the stored table."""
-    work_root = work_root or fresh_dir(spark, "load")
-    result = store.load_editions(spark, _docs(spark, root), f"{work_root}/raw", f"{work_root}/rejected")
-    return store.read_raw(spark, result.raw_path).select(*rawmod.RAW_COLUMNS)
+    """Load all landed rows into an edition store under ``work_root`` (a fresh
+    folder by default) and return its raw layer."""
+    loaded = store.load_editions(spark, _docs(spark, root), work_root or fresh_dir(spark, "load"))
+    return loaded.raw().select(*rawmod.RAW_COLUMNS)
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Editions and matches the raw layer holds, and rejected fetches."""
-    docs = _docs(spark, root)
-    return rawmod.load_summary(rawmod.current_documents(docs), rawmod.rejected_fetches(docs))
+    return rawmod.count_fetches(rawmod.reduced_fetches(_docs(spark, root)))
 
 
 def rebuild_marts(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
     """Rebuild the marts from a raw layer loaded from ``root``."""
     work_root = work_root or fresh_dir(spark, "rebuild")
-    raw_path = f"{work_root}/raw"
-    store.merge_current(spark, rawmod.current_documents(_docs(spark, root)), raw_path)
-    return refresh.rebuild_marts(spark, raw_path, tables.read_edition_catalog(spark, root),
+    loaded = store.load_editions(spark, _docs(spark, root), f"{work_root}/editions")
+    return refresh.rebuild_marts(spark, loaded.raw(), tables.read_edition_catalog(spark, root),
                                  f"{work_root}/marts")
 
 
 def publish_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the five marts to ``target`` (a fresh folder by default)."""
     target = target or fresh_dir(spark, "published")
-    lay = layers(spark, root, with_catalog=False, persist=True)
-    try:
-        return refresh.publish_marts(spark, lay.marts(), target)
-    finally:
-        lay.release()
+    return refresh.publish_marts(spark, layers(spark, root, with_catalog=False, persist=True).marts(), target)
 
 
 def daily_refresh(spark: SparkSession, root: str, work_root: str | None = None,

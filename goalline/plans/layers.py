@@ -1,19 +1,19 @@
 """All relations of one build, each defined once and shared.
 
-Catalyst does not share work between separate actions, so the parsed and
-exploded match table, which every mart reads, is persisted once per build
-instead of re-parsing the JSON documents for each mart.
+Catalyst does not share work between separate actions, so a build that reads
+the typed matches and goals several times stores them first, instead of parsing
+the documents for each mart.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goalline.operators import marts, matches, staging
+from goalline.session import stored
 from goalline.sources import raw as rawmod
 
 
@@ -27,7 +27,6 @@ class Layers:
         self.as_of = as_of
         self.three_points_from = three_points_from
         self.persist = persist
-        self._persisted: list[DataFrame] = []
 
     @classmethod
     def from_current(cls, current: DataFrame, catalog: DataFrame | None = None, **kw) -> "Layers":
@@ -36,30 +35,15 @@ class Layers:
         layers.__dict__["current"] = current
         return layers
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.persist:
-            return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
-    def materialize(self) -> None:
-        """Fill the kept relations, in dependency order, before several jobs
-        read them at once (concurrent jobs would each compute an unfilled
-        cache)."""
-        for df in list(self._persisted):
-            df.count()
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+    def _keep(self, df: DataFrame, label: str) -> DataFrame:
+        return stored(df, label) if self.persist else df
 
     @cached_property
     def current(self) -> DataFrame:
-        """Current document per edition, with ``match_count``; kept once
-        because the raw rules, names and staging all read it."""
-        return self._keep(rawmod.current_documents(self.docs, self.as_of))
+        """Current document per edition, with ``match_count``; stored if names
+        are read from it as well as matches."""
+        current = rawmod.current_documents(self.docs, self.as_of)
+        return current if self.catalog is None else self._keep(current, "current-documents")
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -75,7 +59,7 @@ class Layers:
         """Typed matches with their two goal lists (parsed once, kept)."""
         current = self.current.select("edition_id", "year", "payload")
         return self._keep(staging.with_goal_lists(
-            staging.stage_matches(staging.match_elements(current))))
+            staging.stage_matches(staging.match_elements(current))), "match-elements")
 
     @cached_property
     def staged_matches(self) -> DataFrame:
@@ -84,7 +68,7 @@ class Layers:
     @cached_property
     def staged_goals(self) -> DataFrame:
         goals = staging.stage_goals(staging.goal_elements(self.staged_elements))
-        return self._keep(goals.select(*staging.STAGED_GOAL_COLUMNS))
+        return self._keep(goals.select(*staging.STAGED_GOAL_COLUMNS), "staged-goals")
 
     @cached_property
     def tournament_names(self) -> DataFrame:
@@ -99,7 +83,7 @@ class Layers:
     @cached_property
     def decided(self) -> DataFrame:
         """Decided outcomes; kept because three marts and the rules read them."""
-        return self._keep(matches.decide(self.staged_matches))
+        return self._keep(matches.decide(self.staged_matches), "decided-matches")
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -108,7 +92,7 @@ class Layers:
     @cached_property
     def standings(self) -> DataFrame:
         """Kept because the upsets join it twice and the rules read it."""
-        return self._keep(marts.standings(self.results))
+        return self._keep(marts.standings(self.results), "standings")
 
     @cached_property
     def top_scorers(self) -> DataFrame:
@@ -128,7 +112,7 @@ class Layers:
 
     @cached_property
     def team_records(self) -> DataFrame:
-        return marts.team_records(self.outcomes)
+        return marts.total_team_records(self.team_edition_records)
 
     def marts(self) -> dict[str, DataFrame]:
         """The five published marts, by name."""

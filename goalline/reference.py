@@ -24,7 +24,6 @@ RELATIONS = [
     ("tournament_names", "operators"),
     ("match_outcomes", "operators"),
     ("scoring_trends", "operators"),
-    ("team_edition_records", "operators"),
     ("accepted_value_violations", "operators"),
     ("elo_matches", "operators"),
     ("elo_steps", "operators"),

@@ -47,20 +47,3 @@ RAW_EDITIONS = StructType([
     StructField("fetched_at", TimestampType()),
     StructField("payload", StringType()),
 ])
-
-# The stored raw table: the raw layer, the length of each document's match
-# array, and the hash bucket the table is partitioned by.
-RAW_STORED = StructType(RAW_EDITIONS.fields + [
-    StructField("match_count", IntegerType()),
-    StructField("bucket", IntegerType()),
-])
-
-# The stored quarantine of rejected fetches.
-QUARANTINE_STORED = StructType([
-    StructField("fetch_id", LongType()),
-    StructField("edition_id", LongType()),
-    StructField("fetched_at", TimestampType()),
-    StructField("http_status", IntegerType()),
-    StructField("reason", StringType()),
-    StructField("bucket", IntegerType()),
-])

@@ -47,20 +47,23 @@ def classify(docs: DataFrame) -> DataFrame:
     ``is_json`` is NULL without a payload; ``match_count`` is the length of the
     ``matches`` array of a JSON object, else NULL.
     """
-    v = J.parse(F.col("payload"))
-    matches = J.member_array(v, "$.matches")
-    is_object = v.isNotNull() & J.is_object_text(F.col("payload"))
-    match_count = F.when(is_object, F.size(matches))
+    payload = F.col("payload")
+
+    def describe(v: Column) -> Column:
+        is_object = v.isNotNull() & J.is_object_text(payload)
+        return F.struct(F.when(payload.isNotNull(), v.isNotNull()).alias("is_json"),
+                        F.when(is_object, F.size(J.member_array(v, "$.matches"))).cast("int").alias("match_count"),
+                        F.coalesce(is_object, F.lit(False)).alias("is_object"))
+
+    # Parsed in a projection of its own, so that no column repeats the work.
+    described = docs.select("*", J.bind(J.parse(payload), describe).alias("_shape"))
+    shape = F.col("_shape")
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200)
-                     | F.col("payload").isNull(), F.lit(UNAVAILABLE))
-               .when(~F.coalesce(is_object, F.lit(False)), F.lit(INVALID_JSON))
-               .when(F.coalesce(match_count, F.lit(0)) <= 0, F.lit(NO_MATCHES)))
-    return docs.select(
-        "*",
-        F.when(F.col("payload").isNotNull(), v.isNotNull()).alias("is_json"),
-        match_count.cast("int").alias("match_count"),
-        reason.alias("reason"),
-    )
+                     | payload.isNull(), F.lit(UNAVAILABLE))
+               .when(~shape["is_object"], F.lit(INVALID_JSON))
+               .when(F.coalesce(shape["match_count"], F.lit(0)) <= 0, F.lit(NO_MATCHES)))
+    return described.select(*docs.columns, shape["is_json"].alias("is_json"), shape["match_count"].alias("match_count"),
+                            reason.alias("reason"))
 
 
 def landed_by(docs: DataFrame, as_of) -> DataFrame:
@@ -99,6 +102,17 @@ def current_documents(docs: DataFrame, as_of=None) -> DataFrame:
                        "b.match_count")
 
 
+def reduced_fetches(docs: DataFrame) -> DataFrame:
+    """What a load keeps of its fetches, from one scan: the best valid fetch of each
+    edition (``valid``), and every rejected fetch once, without its payload."""
+    c = classify(docs)
+    valid = F.col("reason").isNull()
+    kept = F.struct("edition_id", "year", "fetch_id", "fetched_at", "http_status", "reason", "match_count",
+                    F.when(valid, F.col("payload")).alias("payload"))
+    key = F.when(valid, F.col("edition_id")).otherwise(F.col("fetch_id"))
+    return c.groupBy(valid.alias("valid"), key.alias("_key")).agg(_best(kept).alias("kept")).select("kept.*", "valid")
+
+
 def raw_editions(docs: DataFrame, as_of=None) -> DataFrame:
     """The raw layer with its declared columns only."""
     return current_documents(docs, as_of).select(*RAW_COLUMNS)
@@ -198,18 +212,11 @@ def unavailable_editions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
                      .otherwise(F.lit("no_valid_fetch")).alias("reason")))
 
 
-def load_summary(current: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Editions and matches held by the raw layer, and rejected fetches.
-
-    One aggregate over the union of both inputs, so no join is needed.
-    """
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    rows = (current.select(one.alias("e"), F.col("match_count").cast("long").alias("m"),
-                           zero.alias("r"))
-            .unionByName(rejected.select(zero.alias("e"), zero.alias("m"), one.alias("r"))))
-    return rows.agg(F.coalesce(F.sum("e"), zero).alias("editions"),
-                    F.coalesce(F.sum("m"), zero).alias("matches"),
-                    F.coalesce(F.sum("r"), zero).alias("rejected"))
+def count_fetches(reduced: DataFrame) -> DataFrame:
+    """Editions and matches among the valid rows of ``reduced_fetches``, and the rejected ones."""
+    matches = F.sum(F.when(F.col("valid"), F.col("match_count")))
+    return reduced.agg(F.count_if("valid").alias("editions"), F.coalesce(matches, F.lit(0)).alias("matches"),
+                       F.count_if(~F.col("valid")).alias("rejected"))
 
 
 def changed_editions(docs: DataFrame, since) -> DataFrame:

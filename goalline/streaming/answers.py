@@ -22,6 +22,7 @@ so a replayed micro-batch overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,28 +51,28 @@ class RequestAnswers:
     # ---- stored state -----------------------------------------------------------
 
     def progress(self):
-        if not store._exists(self.spark, self.path("progress")):
+        if not store.exists(self.spark, self.path("progress")):
             return None
         row = self.spark.read.schema("progress timestamp").parquet(self.path("progress")).agg(
             F.max("progress").alias("p")).first()
         return row["p"]
 
     def figures(self) -> DataFrame:
-        if not store._exists(self.spark, self.path("figures")):
+        if not store.exists(self.spark, self.path("figures")):
             return self.spark.createDataFrame([], FIGURE_SCHEMA)
         cols = [f.split()[0] for f in FIGURE_SCHEMA.split(", ")]
         return (self.spark.read.schema(FIGURE_SCHEMA).parquet(self.path("figures"))
                 .select(*cols).dropDuplicates(["fetch_id"]))
 
     def requests(self) -> DataFrame:
-        if not store._exists(self.spark, self.path("requests")):
+        if not store.exists(self.spark, self.path("requests")):
             return self.spark.createDataFrame([], REQUEST_SCHEMA)
         return (self.spark.read.schema(REQUEST_SCHEMA + ", day date").parquet(self.path("requests"))
                 .select(*[f.split()[0] for f in REQUEST_SCHEMA.split(", ")], "day"))
 
     def answers(self) -> DataFrame:
         """Every answer once."""
-        if not store._exists(self.spark, self.path("answers")):
+        if not store.exists(self.spark, self.path("answers")):
             return self.spark.createDataFrame([], ANSWER_SCHEMA)
         cols = [f.split()[0] for f in ANSWER_SCHEMA.split(", ")]
         return (self.spark.read.schema(ANSWER_SCHEMA).parquet(self.path("answers"))
@@ -127,17 +128,20 @@ class RequestAnswers:
 
     def finish(self) -> None:
         """At the end of the input every fetch has been read: answer the
-        requests still waiting for later fetches."""
+        requests still waiting for later fetches. Each call adds its answers to
+        those of earlier ones."""
         answered = self.answers().select("request_id")
         waiting = (self.requests().dropDuplicates(["request_id"]).drop("day")
                    .join(answered, "request_id", "left_anti"))
-        self._write_answers(service.answer_from_figures(waiting, self.figures()), "final", 0)
+        self._write_answers(service.answer_from_figures(waiting, self.figures()), f"end-{uuid.uuid4().hex[:12]}", 0)
 
 
 def run_available(spark: SparkSession, fetch_landing: str, request_landing: str, root: str,
                   files_per_trigger: int = 1) -> RequestAnswers:
-    """Process all landed requests, then all landed fetches, then answer what
-    is still waiting. Each stream keeps its own checkpoint under ``root``."""
+    """Process all landed requests, then all landed fetches. Each stream keeps its
+    own checkpoint under ``root``, so a later call goes on where this one stopped.
+    Requests later than the last fetch wait; ``finish`` answers them once no more
+    fetches can come."""
     state = RequestAnswers(spark, root)
     requests = landed_stream(spark, request_landing, files_per_trigger, schemas.REPORT_REQUESTS)
     fetches = landed_stream(spark, fetch_landing, files_per_trigger)
@@ -149,5 +153,4 @@ def run_available(spark: SparkSession, fetch_landing: str, request_landing: str,
         query.awaitTermination()
         if query.exception():
             raise query.exception()
-    state.finish()
     return state

@@ -1,37 +1,26 @@
-"""Live raw layer, quarantine, load log and per-edition marts.
+"""Live raw layer, quarantine, load log and marts, kept current by a stream of fetch rows.
 
-Per micro-batch:
-
-1. rejected fetches not yet quarantined are appended to the quarantine, one
-   partition per batch id (a replayed batch overwrites its own partition);
-2. the batch's best valid fetch per edition is compared with the stored raw
-   table; editions whose current fetch changes are recorded for this batch id
-   (re-read, not recomputed, if the batch is replayed) and the raw table is
-   merged;
-3. standings, top scorers and scoring trends of the changed editions are
-   recomputed from their new documents and replace those editions' rows;
-4. team-by-edition records are replaced the same way (kept by edition bucket
-   and by team bucket), and team records are re-aggregated only for hash
-   buckets holding a team whose record changed;
-5. the load log gets the raw table's edition and match counts for the batch.
-
-Every table is Parquet partitioned by a hash bucket and rewritten only in the
-buckets a batch touches.
+Each micro-batch is a batch of the edition store: it adds its fetches, computes the
+marts of the editions whose document changes from their new documents alone, and
+then puts the new versions in force. The work follows the size of the batch, not of
+what is held; only the small table of versions is read as a whole. A batch that was
+stopped at any write runs again under its number with the same result.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from goalline import schemas
-from goalline.functions.numeric import ratio, round_half_away
+from goalline.operators import marts
 from goalline.plans.layers import Layers
 from goalline.sources import raw as rawmod
-from goalline.sources import store
+from goalline.sources.store import EditionStore
 
-EDITION_MARTS = ["standings", "top_scorers", "scoring_trends"]
+EDITION_MARTS = ["standings", "top_scorers", "scoring_trends", "knockout_upsets", "team_edition_records"]
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
@@ -41,226 +30,43 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
             .option("latestFirst", "false").parquet(landing_dir))
 
 
-class LiveTables:
-    """Stored live tables under ``root`` and the micro-batch handler."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        # One bucket count for every live table, fixed when the root is created.
-        self.buckets = store.table_buckets(spark, self.root, buckets)
-        if not store._exists(spark, f"{self.root}/{store.BUCKETS_FILE}"):
-            store._write_text(spark, f"{self.root}/{store.BUCKETS_FILE}", str(self.buckets))
+@cache
+def _mart_schema(spark: SparkSession, name: str) -> str:
+    """The columns of a mart, as built from no documents."""
+    none = spark.createDataFrame([], schemas.RAW_EDITIONS)
+    return ", ".join(f"{c} {t}" for c, t in getattr(Layers.from_current(none, persist=False), name).dtypes)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
 
-    # ---- reading --------------------------------------------------------------
+class LiveTables:
+    """The stored live tables under ``root`` and the micro-batch handler."""
 
-    def _read(self, name: str, schema) -> DataFrame:
-        if not store._exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], schema).drop("bucket")
-        return self.spark.read.schema(schema).parquet(self.path(name)).drop("bucket")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.store = EditionStore(spark, root)
 
     def raw(self) -> DataFrame:
-        return self._read("raw", schemas.RAW_STORED)
+        return self.store.raw()
 
     def rejected(self) -> DataFrame:
-        """The quarantine: every rejected fetch once, in arrival order of batches."""
-        schema = ("fetch_id long, edition_id long, fetched_at timestamp, http_status int, "
-                  "reason string")
-        cols = ["fetch_id", "edition_id", "fetched_at", "http_status", "reason"]
-        if not store._exists(self.spark, self.path("rejected")):
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema + ", batch_id long")
-                .parquet(self.path("rejected")).select(*cols))
-
-    def _append_rejected(self, batch_id: int, batch: DataFrame) -> None:
-        """Append this batch's rejected fetches that no earlier batch holds.
+        return self.store.rejected()
 
-        The quarantine is append-only: each batch writes its own partition,
-        which a replay of the same batch overwrites with the same rows.
-        """
-        new = rawmod.rejected_fetches(batch)
-        if store._exists(self.spark, self.path("rejected")):
-            earlier = (self.spark.read.schema("fetch_id long, batch_id long")
-                       .parquet(self.path("rejected"))
-                       .where(F.col("batch_id") != batch_id).select("fetch_id"))
-            new = new.join(earlier, "fetch_id", "left_anti")
-        new.write.mode("overwrite").parquet(self.path(f"rejected/batch_id={batch_id}"))
+    def load_log(self) -> DataFrame:
+        return self.store.load_log()
 
     def mart(self, name: str) -> DataFrame:
-        schema = self._schema_of(name)
-        return self._read(name, schema)
-
-    def _schema_of(self, name: str):
-        empty = Layers.from_current(self.spark.createDataFrame([], schemas.RAW_STORED).drop("bucket"),
-                                    persist=False)
-        df = {"standings": empty.standings, "top_scorers": empty.top_scorers,
-              "scoring_trends": empty.scoring_trends,
-              "team_edition_records": empty.team_edition_records,
-              "team_records": empty.team_records}[name]
-        return df.withColumn("bucket", F.lit(0)).schema
-
-    # ---- writing --------------------------------------------------------------
-
-    def _replace_editions(self, name: str, new_rows: DataFrame, changed: DataFrame) -> None:
-        """Replace the rows of the changed editions in table ``name``."""
-        batch = new_rows.select("*", store.bucket("edition_id", self.buckets))
-        touched = changed.select(store.bucket("edition_id", self.buckets)).distinct()
-        existing = store._read_or_none(self.spark, self.path(name), batch.schema)
-        if existing is None:
-            merged = batch
-        else:
-            kept = (existing.join(F.broadcast(touched), "bucket", "left_semi")
-                    .join(changed, "edition_id", "left_anti"))
-            merged = kept.select(*batch.columns).unionByName(batch)
-        store._swap_in(self.spark, merged, self.path(name))
-
-    def _team_buckets(self, batch_id: int, new_rows: DataFrame, changed: DataFrame) -> DataFrame:
-        """Team buckets holding a team of a changed edition, before or after
-        the change; fixed per batch id so a replay re-reads them.
-
-        Old rows are found in the copy partitioned by edition bucket, so only
-        the changed editions' buckets are read, never the whole table.
-        """
-        path = self.path(f"changes_team_buckets/batch_id={batch_id}")
-        if not store._exists(self.spark, f"{path}/_SUCCESS"):
-            by_edition = store._read_or_none(self.spark, self.path("team_edition_by_edition"),
-                                             self._schema_of("team_edition_records"))
-            buckets = new_rows.select(store.bucket("team", self.buckets))
-            if by_edition is not None:
-                edition_buckets = changed.select(store.bucket("edition_id", self.buckets)).distinct()
-                old = (by_edition.join(F.broadcast(edition_buckets), "bucket", "left_semi")
-                       .join(changed, "edition_id", "left_semi"))
-                buckets = buckets.unionByName(old.select(store.bucket("team", self.buckets)))
-            buckets.distinct().write.mode("overwrite").parquet(path)
-        # At most one row per bucket, so collecting it is bounded.
-        rows = self.spark.read.schema("bucket int").parquet(path).collect()
-        return self.spark.createDataFrame(rows, "bucket int")
-
-    def _replace_team_records(self, batch_id: int, new_team_editions: DataFrame,
-                              changed: DataFrame) -> None:
-        """Replace the changed editions' team rows and re-aggregate the teams
-        in touched buckets.
-
-        Team-by-edition rows are kept twice: by edition bucket, to find a
-        changed edition's old teams, and by team bucket, to aggregate a team's
-        editions; each step reads only the buckets it needs.
-        """
-        touched = self._team_buckets(batch_id, new_team_editions, changed)
-        self._replace_editions("team_edition_by_edition", new_team_editions, changed)
-        new_rows = new_team_editions.select("*", store.bucket("team", self.buckets))
-        existing = store._read_or_none(self.spark, self.path("team_edition_records"),
-                                       self._schema_of("team_edition_records"))
-        if existing is None:
-            table = new_rows
-        else:
-            kept = (existing.join(F.broadcast(touched), "bucket", "left_semi")
-                    .join(changed, "edition_id", "left_anti"))
-            table = kept.select(*new_rows.columns).unionByName(new_rows)
-        store._swap_in(self.spark, table, self.path("team_edition_records"))
-        # Re-read the swapped table: never reuse a plan over the rows it replaced.
-        now = (self.spark.read.schema(self._schema_of("team_edition_records"))
-               .parquet(self.path("team_edition_records"))
-               .join(F.broadcast(touched), "bucket", "left_semi"))
-        records = (now.groupBy("team", "bucket")
-                   .agg(F.count(F.lit(1)).alias("tournaments"),
-                        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
-                        F.sum("played").alias("played"), F.sum("won").alias("won"),
-                        F.sum("drawn").alias("drawn"), F.sum("lost").alias("lost"),
-                        F.sum("goals_for").alias("goals_for"),
-                        F.sum("goals_against").alias("goals_against")))
-        records = records.withColumn(
-            "win_rate", round_half_away(ratio(F.col("won"), F.col("played")), 3))
-        records = records.select(*self._schema_of("team_records").fieldNames())
-        if store._exists(self.spark, self.path("team_records")):
-            # A touched bucket left without any team must be emptied explicitly.
-            emptied = touched.join(records.select("bucket").distinct(), "bucket", "left_anti")
-            self._clear_buckets("team_records", emptied, records.drop("bucket").schema)
-        store._swap_in(self.spark, records, self.path("team_records"))
-
-    def _clear_buckets(self, name: str, buckets: DataFrame, schema) -> None:
-        """Replace the given buckets of a table by empty ones. ``buckets`` has
-        at most one row per hash bucket, so collecting it is bounded."""
-        empty = self.spark.createDataFrame([], schema)
-        for row in buckets.collect():
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/bucket={row['bucket']}")
-
-    def _changes(self, batch_id: int, candidates: DataFrame) -> DataFrame:
-        """Editions whose current fetch this batch changes, with their old and
-        new match counts; fixed per batch id so a replay re-reads them."""
-        path = self.path(f"changes/batch_id={batch_id}")
-        schema = "edition_id long, bucket int, old_matches long, new_matches long"
-        if store._exists(self.spark, f"{path}/_SUCCESS"):
-            return self.spark.read.schema(schema).parquet(path)
-        new = candidates.select("edition_id", store.bucket("edition_id", self.buckets),
-                                F.struct("fetched_at", "fetch_id").alias("_new"),
-                                F.col("match_count").cast("long").alias("new_matches"))
-        # Only the buckets this batch touches are read (partition pruning).
-        touched = self.spark.createDataFrame(new.select("bucket").distinct().collect(), "bucket int")
-        old = (self.raw_with_bucket().join(F.broadcast(touched), "bucket", "left_semi")
-               .select("edition_id", F.struct("fetched_at", "fetch_id").alias("_old"),
-                       F.col("match_count").cast("long").alias("old_matches")))
-        changed = (new.join(old, "edition_id", "left")
-                   .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-                   .select("edition_id", "bucket", "old_matches", "new_matches"))
-        changed.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def raw_with_bucket(self) -> DataFrame:
-        if not store._exists(self.spark, self.path("raw")):
-            return self.spark.createDataFrame([], schemas.RAW_STORED)
-        return self.spark.read.schema(schemas.RAW_STORED).parquet(self.path("raw"))
+        """The current rows of a mart; team records are totals of the current rows per edition."""
+        if name == "team_records":
+            return marts.total_team_records(self.mart("team_edition_records"))
+        return self.store.current(name, _mart_schema(self.spark, name))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` handler."""
-        batch = batch.persist()
-        try:
-            self._append_rejected(batch_id, batch)
-            candidates = rawmod.current_documents(batch).persist()
-            changes = self._changes(batch_id, candidates)
-            store.merge_current(self.spark, candidates, self.path("raw"), self.buckets)
-            changed = changes.select("edition_id")
-            if not changes.isEmpty():
-                docs = (self.raw_with_bucket()
-                        .join(F.broadcast(changes.select("bucket").distinct()), "bucket", "left_semi")
-                        .join(changed, "edition_id", "left_semi").drop("bucket"))
-                lay = Layers.from_current(docs)
-                try:
-                    for name in EDITION_MARTS:
-                        self._replace_editions(name, getattr(lay, name), changed)
-                    self._replace_team_records(batch_id, lay.team_edition_records, changed)
-                finally:
-                    lay.release()
-            self._log_counts(batch_id, changes)
-            candidates.unpersist()
-        finally:
-            batch.unpersist()
-
-    def _log_counts(self, batch_id: int, changes: DataFrame) -> None:
-        """Editions and matches held after this batch: the previous batch's
-        counts plus this batch's changes (new editions, and the difference in
-        match count of replaced documents), without rescanning the raw table."""
-        delta = changes.agg(
-            F.count_if(F.col("old_matches").isNull()).cast("long").alias("d_editions"),
-            F.coalesce(F.sum(F.col("new_matches") - F.coalesce(F.col("old_matches"), F.lit(0))),
-                       F.lit(0)).cast("long").alias("d_matches"))
-        prior = self.path(f"load_log_rows/batch_id={batch_id - 1}")
-        if batch_id > 0 and store._exists(self.spark, prior):
-            before = self.spark.read.schema("editions long, matches long").parquet(prior)
-        else:
-            before = self.spark.createDataFrame([(0, 0)], "editions long, matches long")
-        row = (before.unionByName(delta.select(F.col("d_editions").alias("editions"),
-                                               F.col("d_matches").alias("matches")))
-               .agg(F.sum("editions").cast("long").alias("editions"),
-                    F.sum("matches").cast("long").alias("matches")))
-        row.write.mode("overwrite").parquet(self.path(f"load_log_rows/batch_id={batch_id}"))
-
-    def load_counts(self) -> DataFrame:
-        """The load log: editions and matches held after each micro-batch."""
-        return self.spark.read.schema("editions long, matches long, batch_id long").parquet(
-            self.path("load_log_rows"))
+        changes = self.store.add_fetches(batch, batch_id)
+        new = self.store.valid_fetches(batch_id).join(changes.select("edition_id"), "edition_id", "left_semi")
+        lay = Layers.from_current(new.select(*rawmod.RAW_COLUMNS))
+        for name in EDITION_MARTS:
+            self.store.write(name, batch_id, getattr(lay, name))
+        self.store.put_in_force(changes, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         writer = (stream.writeStream.foreachBatch(self.process)
@@ -269,12 +75,11 @@ class LiveTables:
         return writer.start()
 
 
-def run_available(spark: SparkSession, landing_dir: str, root: str,
-                  files_per_trigger: int = 1, buckets: int | None = None) -> LiveTables:
+def run_available(spark: SparkSession, landing_dir: str, root: str, files_per_trigger: int = 1) -> LiveTables:
     """Process every file landed so far, micro-batch by micro-batch, and
     return the live tables. The checkpoint under ``root`` lets a later call
     continue where this one stopped."""
-    live = LiveTables(spark, root, buckets)
+    live = LiveTables(spark, root)
     query = live.start(landed_stream(spark, landing_dir, files_per_trigger),
                        f"{root}/_checkpoint")
     query.awaitTermination()

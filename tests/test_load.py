@@ -4,7 +4,7 @@ order-free loads into the stored table."""
 import pytest
 
 from goalline.sources import raw as rawmod
-from goalline.sources import store
+from goalline.sources.store import load_editions
 
 from fixtures import docs_frame, fetch_row
 
@@ -52,53 +52,35 @@ def test_as_of_ignores_later_landings(spark):
     assert got == {10: 3, 13: 13}
 
 
-def _stored(spark, path):
-    return sorted(tuple(r) for r in store.read_raw(spark, path).select(*rawmod.RAW_COLUMNS).collect())
+def _held(store):
+    return sorted(tuple(r) for r in store.raw().select(*rawmod.RAW_COLUMNS).collect())
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 0, 2, 1]])
 def test_batches_in_any_order_give_one_table(spark, scratch_dir, order):
     rows = _rows()
     batches = [rows[0:5], rows[5:10], rows[10:]]
-    once = f"{scratch_dir}/once"
-    store.load_editions(spark, docs_frame(spark, rows), f"{once}/raw", f"{once}/rej", buckets=4)
-    split = f"{scratch_dir}/split"
+    once = load_editions(spark, docs_frame(spark, rows), f"{scratch_dir}/once")
     for i in order:
-        store.load_editions(spark, docs_frame(spark, batches[i]), f"{split}/raw", f"{split}/rej", buckets=4)
-    assert _stored(spark, f"{split}/raw") == _stored(spark, f"{once}/raw")
-    rejected = store.read_rejected(spark, f"{split}/rej")
-    assert rejected.count() == rejected.select("fetch_id").distinct().count() == 8
+        split = load_editions(spark, docs_frame(spark, batches[i]), f"{scratch_dir}/split")
+    assert _held(split) == _held(once)
+    assert split.rejected().count() == once.rejected().count() == 8
 
 
 def test_reload_leaves_other_editions(spark, scratch_dir):
     rows = _rows()
-    store.load_editions(spark, docs_frame(spark, rows), f"{scratch_dir}/raw", f"{scratch_dir}/rej")
-    result = store.load_editions(spark, docs_frame(spark, rows[:1]), f"{scratch_dir}/raw",
-                                 f"{scratch_dir}/rej")
-    assert result.editions == 2 and result.matches == 2 and result.rejected == 8
-    assert {r["edition_id"]: r["fetch_id"] for r in store.read_raw(spark, f"{scratch_dir}/raw").collect()} \
-        == {10: 2, 13: 13}
-
-
-def test_interrupted_swap_is_recovered(spark, scratch_dir):
-    import glob
-    import os
-    import shutil
-
-    from goalline.session import local_path
-
-    rows = _rows()
-    raw, rej = f"{scratch_dir}/raw", f"{scratch_dir}/rej"
-    store.load_editions(spark, docs_frame(spark, rows), raw, rej, buckets=4)
-    want = _stored(spark, raw)
-    # Simulate a stop in the middle of a swap: the staging copy is complete,
-    # but one bucket of the table is gone.
-    table = store.read_raw(spark, raw).select("*", store.bucket("edition_id", 4))
-    table.write.partitionBy("bucket").parquet(f"{raw}.staging-interrupted")
-    victim = sorted(glob.glob(os.path.join(local_path(raw), "bucket=*")))[0]
-    shutil.rmtree(victim)
-    assert _stored(spark, raw) != want
-    # The next load, of unrelated rows, restores the lost bucket.
-    store.load_editions(spark, docs_frame(spark, rows[4:5]), raw, rej)
-    assert _stored(spark, raw) == want
-    assert os.path.exists(os.path.join(local_path(f"{raw}.staging-interrupted"), store.APPLIED))
+    load_editions(spark, docs_frame(spark, rows), scratch_dir)
+    store = load_editions(spark, docs_frame(spark, rows[:1]), scratch_dir)
+    assert tuple(store.summary().first()) == (2, 2, 8)
+    assert {r["edition_id"]: r["fetch_id"] for r in store.raw().collect()} == {10: 2, 13: 13}
+
+
+def test_text_around_and_repeated_members(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Made-up payloads: text after the document, a repeated member, white space, two documents.
+    texts = ['{"matches": [1]} x', '{"matches": [], "matches": [1, 2]}', ' \t\r\n{"matches": [1]}\n', '{"matches": [1]}{}',
+             '{"matches": [1]},"~end~"', "", "null", '"{"']
+    docs = docs_frame(spark, [fetch_row(i, i, 2000, t) for i, t in enumerate(texts)])
+    got = {r["fetch_id"]: (r["reason"], r["match_count"]) for r in rawmod.classify(docs).collect()}
+    bad = ("invalid_json", None)
+    assert got == {0: bad, 1: (None, 2), 2: (None, 1), 3: bad, 4: bad, 5: bad, 6: bad, 7: bad}

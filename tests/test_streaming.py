@@ -3,13 +3,19 @@ micro-batch changes nothing."""
 
 import datetime as dt
 
+import pytest
+
 from goalline.plans.layers import Layers
 from goalline.sources import raw as rawmod
+from goalline.sources.store import EditionStore
 from goalline.streaming import answers, live
 
 from fixtures import GOLDEN, docs_frame, fetch_row
 
 
+MARTS = ["standings", "top_scorers", "scoring_trends", "knockout_upsets", "team_records"]
+
+
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
@@ -37,7 +43,7 @@ def test_restart_and_replay(spark, scratch_dir):
     tables = live.run_available(spark, landing, f"{scratch_dir}/live")
     full = Layers(docs, None)
     assert _rows(tables.raw().select(*rawmod.RAW_COLUMNS)) == _rows(full.raw)
-    for name in ["standings", "top_scorers", "scoring_trends", "team_records"]:
+    for name in MARTS:
         assert _rows(tables.mart(name)) == _rows(getattr(full, name)), name
     assert _rows(tables.rejected()) == _rows(rawmod.rejected_fetches(docs))
     # Replaying a batch id with the same rows leaves every table as it was.
@@ -45,10 +51,56 @@ def test_restart_and_replay(spark, scratch_dir):
     tables.process(docs.where("landed_at >= '2025-01-02 12:00:00'"), 1)
     assert {n: _rows(tables.mart(n)) for n in before} == before
     assert tables.rejected().count() == 1
-    last = tables.load_counts().orderBy("batch_id").collect()[-1]
+    last = tables.load_log().orderBy("batch_id").collect()[-1]
     assert (last["editions"], last["matches"]) == (4, 11)
 
 
+def test_newer_document_without_results_removes_rows(spark, scratch_dir):
+    tables = live.LiveTables(spark, scratch_dir)
+    tables.process(docs_frame(spark, [fetch_row(1, 1990, 1990, GOLDEN[1990])]), 0)
+    assert tables.mart("knockout_upsets").count() == 2 and tables.mart("team_records").count() == 3
+    unplayed = {"matches": [{"group": "A", "team1": "Alba", "team2": "Brio"}]}
+    tables.process(docs_frame(spark, [fetch_row(2, 1990, 1990, unplayed, fetched=1)]), 1)
+    assert [tables.mart(name).count() for name in MARTS] == [0] * len(MARTS)
+
+
+def test_upsets_follow_corrections(spark, scratch_dir):
+    """Made-up corrections: of the final, which undoes an upset, then of a group match, which brings one about."""
+    def document(group, final):
+        return {"matches": [{"group": "A", "team1": "P", "team2": "Q", "score": {"ft": group}},
+                            {"round": "Final", "team1": "P", "team2": "Q", "score": {"ft": final}}]}
+
+    tables = live.LiveTables(spark, scratch_dir)
+    found = []
+    for i, doc in enumerate([document([1, 0], [0, 1]), document([1, 0], [2, 1]), document([0, 1], [2, 1])]):
+        tables.process(docs_frame(spark, [fetch_row(i, 5, 2010, doc, fetched=i)]), i)
+        found.append([(r["winner"], r["loser"]) for r in tables.mart("knockout_upsets").collect()])
+    assert found == [[("Q", "P")], [], [("P", "Q")]]
+
+
+def test_stop_at_any_write(spark, scratch_dir, monkeypatch):
+    first = docs_frame(spark, [fetch_row(1, 1990, 1990, GOLDEN[1990]), fetch_row(2, 1974, 1974, GOLDEN[1974])])
+    second = docs_frame(spark, [fetch_row(3, 1990, 1990, {**GOLDEN[1990], "matches": GOLDEN[1990]["matches"][:2]}, fetched=1)])
+    want = _rows(Layers(first.unionByName(second)).team_records)
+    tables = live.LiveTables(spark, scratch_dir)
+    tables.process(first, 0)
+    before = _rows(tables.mart("team_records"))
+    write = EditionStore.write
+    for stop_at in ["fetches", *live.EDITION_MARTS, "versions"]:
+        def stopping(self, table, *rest):
+            if table == stop_at:
+                raise RuntimeError("stopped")
+            write(self, table, *rest)
+        monkeypatch.setattr(EditionStore, "write", stopping)
+        with pytest.raises(RuntimeError):
+            tables.process(second, 1)
+        assert _rows(tables.mart("team_records")) == before
+    monkeypatch.setattr(EditionStore, "write", write)
+    for _ in range(2):
+        tables.process(second, 1)
+        assert _rows(tables.mart("team_records")) == want
+
+
 def test_answers_wait_for_landed_rows(spark, scratch_dir):
     docs = _docs(spark)
     state = answers.RequestAnswers(spark, f"{scratch_dir}/answers")
@@ -72,3 +124,7 @@ def test_answers_wait_for_landed_rows(spark, scratch_dir):
     state.finish()
     got = {r["request_id"]: (r["fetch_id"], r["status"]) for r in state.answers().collect()}
     assert got[3] == (300, 200) and len(got) == 3
+    # A later end of the input keeps the answers of the first.
+    state.process_requests(req.withColumn("request_id", req.request_id + 10).where("request_id = 13"), 1)
+    state.finish()
+    assert {r["request_id"] for r in state.answers().collect()} == {1, 2, 3, 13}
