@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from goalline.operators import (documents, goal_lists, histories, marts, matches, qualification, quality,
                                  ranking, ratings, reports, sketches, staging)
-from goalline.plans import refresh, service
+from goalline.plans import competitions, refresh, service
 from goalline.plans.layers import Layers
 from goalline.session import fresh_dir
 from goalline.sources import raw as rawmod
@@ -375,6 +375,14 @@ def daily_refresh(spark: SparkSession, root: str, work_root: str | None = None,
     return refresh.daily_refresh(spark, root, work_root, target).marts
 
 
+def strict_competition_refresh(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """A strict refresh of every listed competition: what each loaded, or which edition stopped it."""
+    work_root = work_root or fresh_dir(spark, "strict")
+    loaded = store.load_editions(spark, _docs(spark, root), f"{work_root}/editions")
+    return competitions.strict_refresh(spark, loaded, tables.read_edition_catalog(spark, root),
+                                       f"{work_root}/competitions").report
+
+
 # ---- the report service ------------------------------------------------------------
 
 def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from goalline.operators import asof, documents, reports
 from goalline.plans.layers import Layers
+from goalline.session import stored
 from goalline.sources import sinks
+from goalline.sources.named_files import write_files
 
 EDITION_ENDPOINTS = ["standings", "scorers"]
 DEFAULT_LIMITS = {"scorers": reports.DEFAULT_SCORER_LIMIT,
@@ -167,66 +169,45 @@ def json_file_lines(records: DataFrame, order: list[str]) -> DataFrame:
                                              item.alias("line")))
 
 
+def report_contents(lay: Layers) -> DataFrame:
+    """What the export of each edition holds: edition_id, export_of, records, csv, json.
+
+    A report has at most as many lines as one document has teams, or ten scorers.
+    """
+    def rows(table: DataFrame, which: str, number: Column, columns: list[str]) -> DataFrame:
+        item = F.concat(F.lit("  {\n"), sinks.json_member_lines(columns), F.lit("\n  }"))
+        return table.select("edition_id", F.lit(which).alias("export_of"), F.lit(sinks.csv_header(columns)).alias("header"),
+                            F.struct(number.alias("no"), sinks.csv_line(columns).alias("csv"), item.alias("json")).alias("row"))
+
+    in_order = Window.partitionBy("edition_id").orderBy(F.col("group").asc_nulls_last(), "position")
+    standings = rows(lay.standings.withColumnRenamed("match_group", "group"), "standings", F.row_number().over(in_order),
+                     reports.STANDINGS_REPORT_COLUMNS)
+    scorers = rows(lay.top_scorers.where(F.col("scorer_rank") <= reports.DEFAULT_SCORER_LIMIT)
+                   .withColumnRenamed("scorer_rank", "rank"), "scorers", F.col("rank").cast("int"),
+                   ["rank", "player", "team", "goals"])
+    grouped = (standings.unionByName(scorers).groupBy("edition_id", "export_of", "header")
+               .agg(F.array_sort(F.collect_list("row")).alias("rows")))
+    return grouped.select(
+        "edition_id", "export_of", F.size("rows").cast("long").alias("records"),
+        F.concat("header", F.lit("\n"), F.array_join("rows.csv", "\n"), F.lit("\n")).alias("csv"),
+        F.concat(F.lit("[\n"), F.array_join("rows.json", ",\n"), F.lit("\n]\n")).alias("json"))
+
+
 def export_reports(requests: DataFrame, lay: Layers, out_root: str | None = None) -> DataFrame:
-    """Every export request with its record count; with ``out_root``, also
-    writes one file per request (``request_id=<id>/part-*``) holding the CSV
-    or JSON content, all requests in one distributed write."""
+    """Every export request with its record count.
+
+    With ``out_root``, each request also gets its file, ``<request_id>.csv`` or
+    ``<request_id>.json``. Without records the CSV file is empty and the JSON file
+    holds an empty array.
+    """
     req = (requests.dropDuplicates(["request_id"]).where(F.col("endpoint") == "export")
            .select("request_id", "edition_id", "export_of", "export_format"))
-    counts = (lay.standings.groupBy("edition_id").agg(F.count(F.lit(1)).alias("_st"))
-              .join(lay.top_scorers.groupBy("edition_id")
-                    .agg(F.count_if(F.col("scorer_rank") <= reports.DEFAULT_SCORER_LIMIT).alias("_sc")),
-                    "edition_id", "full"))
-    result = (req.join(counts, "edition_id", "left")
-              .select("request_id", "edition_id", "export_of", "export_format",
-                      F.coalesce(F.when(F.col("export_of") == "standings", F.col("_st"))
-                                  .when(F.col("export_of") == "scorers", F.col("_sc")),
-                                 F.lit(0)).cast("long").alias("records")))
+    contents = stored(report_contents(lay), "report-contents")
+    keys = ["edition_id", "export_of"]
     if out_root:
-        write_export_files(req, lay, out_root)
-    return result
-
-
-def write_export_files(req: DataFrame, lay: Layers, out_root: str) -> None:
-    """Write each request's file content as lines, partitioned by request id."""
-    st_cols = reports.STANDINGS_REPORT_COLUMNS
-    sc_cols = ["rank", "player", "team", "goals"]
-    st = (lay.standings.withColumnRenamed("match_group", "group")
-          .select("edition_id", F.lit("standings").alias("export_of"),
-                  F.row_number().over(_edition_window([F.col("group").asc_nulls_last(), F.col("position")]))
-                  .alias("_no"),
-                  sinks.csv_line(st_cols).alias("_csv"), sinks.json_member_lines(st_cols).alias("_json"),
-                  F.lit(sinks.csv_header(st_cols)).alias("_header")))
-    sc = (lay.top_scorers.where(F.col("scorer_rank") <= reports.DEFAULT_SCORER_LIMIT)
-          .withColumnRenamed("scorer_rank", "rank")
-          .select("edition_id", F.lit("scorers").alias("export_of"), F.col("rank").alias("_no"),
-                  sinks.csv_line(sc_cols).alias("_csv"), sinks.json_member_lines(sc_cols).alias("_json"),
-                  F.lit(sinks.csv_header(sc_cols)).alias("_header")))
-    rows = st.unionByName(sc)
-    n = rows.groupBy("edition_id", "export_of").agg(F.max("_no").alias("_n"))
-    body = (req.join(rows, ["edition_id", "export_of"]).join(n, ["edition_id", "export_of"])
-            .select("request_id", (F.col("_no") + 1).alias("line_no"),
-                    F.when(F.col("export_format") == "csv", F.col("_csv"))
-                     .otherwise(F.concat(F.lit("  {\n"), F.col("_json"), F.lit("\n  }"),
-                                         F.when(F.col("_no") < F.col("_n"), F.lit(",")).otherwise(F.lit(""))))
-                     .alias("line"),
-                    "_header", "export_format"))
-    firsts = (body.where(F.col("line_no") == 2)
-              .select("request_id", F.lit(1).alias("line_no"),
-                      F.when(F.col("export_format") == "csv", F.col("_header"))
-                       .otherwise(F.lit("[")).alias("line")))
-    closers = (body.where(F.col("export_format") == "json").groupBy("request_id")
-               .agg((F.max("line_no") + 1).alias("line_no")).withColumn("line", F.lit("]")))
-    empty = (req.join(rows.select("edition_id", "export_of").distinct(), ["edition_id", "export_of"],
-                      "left_anti")
-             .select("request_id", F.lit(1).alias("line_no"),
-                     F.when(F.col("export_format") == "json", F.lit("[]")).otherwise(F.lit(""))
-                     .alias("line")))
-    lines = (body.select("request_id", "line_no", "line").unionByName(firsts)
-             .unionByName(closers).unionByName(empty))
-    (lines.repartition("request_id").sortWithinPartitions("request_id", "line_no")
-     .select("request_id", "line").write.mode("overwrite").partitionBy("request_id").text(out_root))
-
-
-def _edition_window(order):
-    return Window.partitionBy("edition_id").orderBy(*order)
+        is_csv = F.col("export_format") == "csv"
+        content = F.when(is_csv, F.coalesce("csv", F.lit(""))).otherwise(F.coalesce("json", F.lit("[]\n")))
+        name = F.concat_ws(".", F.col("request_id").cast("string"), F.when(is_csv, "csv").otherwise("json"))
+        write_files(req.join(contents, keys, "left").select(name.alias("name"), content.alias("content")), out_root)
+    return req.join(contents.select(*keys, "records"), keys, "left").select(
+        "request_id", *keys, "export_format", F.coalesce("records", F.lit(0)).alias("records"))

@@ -11,14 +11,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let documents repeat a member name; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_edition_docs(spark: SparkSession, root: str) -> DataFrame:
     """Fetch rows of edition documents, one row per delivery (copies included).
 
     Documents are parsed where they are scanned, so the landing files should have
     row groups of some 16 MB, each of which one task can read.
     """
-    # Documents may repeat a member name; the last one counts.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_members(spark)
     return spark.read.schema(schemas.EDITION_DOCS).parquet(table_path(root, "edition_docs"))
 
 
