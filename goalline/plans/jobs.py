@@ -403,6 +403,11 @@ def answer_requests_as_of(spark: SparkSession, root: str) -> DataFrame:
     return service.answer_requests_as_of(tables.read_report_requests(spark, root), _docs(spark, root))
 
 
+def report_cache_savings(spark: SparkSession, root: str) -> DataFrame:
+    """How many edition reports a cache could have answered, by endpoint and edition."""
+    return service.report_cache_savings(tables.read_report_requests(spark, root), _docs(spark, root))
+
+
 def edition_progress(spark: SparkSession, root: str) -> DataFrame:
     """Matches, played matches and goals of every valid fetch."""
     return documents.edition_progress(_docs(spark, root))
@@ -455,6 +460,11 @@ def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.elo_ratings(layers(spark, root, with_catalog=False).outcomes)
 
 
+def team_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Elo rating of each team after each edition it played."""
+    return ratings.rating_history(layers(spark, root, with_catalog=False).outcomes)
+
+
 def knockout_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     """Knockout winner model on group records, judged on held-out editions."""
     from goalline.operators import model

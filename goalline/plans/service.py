@@ -123,6 +123,47 @@ def answer_requests_as_of(requests: DataFrame, docs: DataFrame) -> DataFrame:
     return answer_from_figures(edition_requests(requests), figures)
 
 
+BUCKET = 86_400_000_000  # microseconds: requests of one key and day are ordered together
+
+
+def cached_requests(req: DataFrame) -> DataFrame:
+    """How many of the requests a cache could have answered, by endpoint and edition.
+
+    ``req`` has request_id, endpoint, edition_id, requested_at, row_limit and the
+    ``fetch_id`` of the document that answered, NULL for none. An answer is kept for
+    each endpoint, edition and limit until another document answers the same request.
+
+    Requests are ordered within each day. Only the first and last of a key's day
+    take part in the order of days, so a busy edition is never sorted in one task.
+    """
+    limit = F.when(F.col("endpoint") == "scorers", effective_limit(F.col("endpoint"), F.col("row_limit")))
+    day = F.floor(F.unix_micros("requested_at") / BUCKET)
+    answer, order = F.struct("fetch_id"), F.struct("requested_at", "request_id")  # the struct holds a NULL as well
+    keys = ["endpoint", "edition_id", "limit"]
+    in_day = Window.partitionBy(*keys, "day").orderBy("requested_at", "request_id")
+    rows = stored(req.withColumn("limit", limit).withColumn("day", day)
+                  .withColumn("hit", F.coalesce(F.lag(answer).over(in_day) == answer, F.lit(False)).cast("long")),
+                  "ordered-requests")
+    days = rows.groupBy(*keys, "day").agg(F.min_by(answer, order).alias("first"), F.max_by(answer, order).alias("last"))
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("day"))
+    across = days.withColumn("before", before).where("before <=> first AND before IS NOT NULL")
+    none = F.lit(None).cast("long").alias("fetch_id")
+    counted = (rows.select("endpoint", "edition_id", "fetch_id", F.lit(1).alias("request"), "hit")
+               .unionByName(across.select("endpoint", "edition_id", none, F.lit(0).alias("request"), F.lit(1).alias("hit"))))
+    return (counted.groupBy("endpoint", "edition_id")
+            .agg(F.sum("request").alias("requests"), F.sum("hit").alias("hits"),
+                 F.count_distinct("fetch_id").alias("documents"))
+            .withColumn("hit_rate", F.col("hits") / F.col("requests")))
+
+
+def report_cache_savings(requests: DataFrame, docs: DataFrame) -> DataFrame:
+    """What a cache would have saved, had it kept each report until its edition's document changed."""
+    req = stored(edition_requests(requests), "edition-requests")
+    chosen = asof.best_fetch_as_of(documents.fetch_figures(docs, {}).drop("match_count"),
+                                   req.where(F.col("edition_id").isNotNull()), "request_id", "requested_at")
+    return cached_requests(req.join(chosen.select("request_id", "fetch_id"), "request_id", "left"))
+
+
 # ---- exports ---------------------------------------------------------------------
 
 def export_records(lay: Layers, edition_id: int, which: str) -> DataFrame:

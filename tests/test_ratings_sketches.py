@@ -12,7 +12,8 @@ from goalline.sources import tables
 
 
 def _brute_force_elo(rows):
-    rating, played, last = {}, {}, {}
+    """Ratings by team, and after each edition by team and edition."""
+    rating, played, last, history = {}, {}, {}, {}
     for r in sorted(rows, key=lambda r: (r["match_date"], r["edition_id"], r["position"])):
         r1, r2 = rating.get(r["team1"], 1500.0), rating.get(r["team2"], 1500.0)
         d = 20 * (r["s"] - 1 / (1 + 10 ** ((r2 - r1) / 400)))
@@ -20,7 +21,9 @@ def _brute_force_elo(rows):
         for t in (r["team1"], r["team2"]):
             played[t] = played.get(t, 0) + 1
             last[t] = r["match_date"]
-    return {t: (round(rating[t], 9), played[t], last[t]) for t in rating}
+            before = history.get((t, r["edition_id"]), (0, 0))
+            history[t, r["edition_id"]] = (round(rating[t], 9), before[1] + 1, last[t])
+    return {t: (round(rating[t], 9), played[t], last[t]) for t in rating}, history
 
 
 def test_elo_small_chunks_equal_fold(spark):
@@ -33,15 +36,28 @@ def test_elo_small_chunks_equal_fold(spark):
         (2, 4, day + dt.timedelta(3), "B", "C", None, 0, None), (3, 1, day + dt.timedelta(4), "D", "A", 0, 2, "A"),
     ]
     outcomes = spark.createDataFrame(
-        rows, "edition_id long, position int, match_date date, team1 string, team2 string, "
-              "goals1 int, goals2 int, winner string")
-    want = _brute_force_elo(ratings.rated_matches(outcomes).collect())
+        [(*r, 1990 + r[0]) for r in rows], "edition_id long, position int, match_date date, team1 string, team2 string, "
+                                           "goals1 int, goals2 int, winner string, year int")
+    want, history = _brute_force_elo(ratings.rated_matches(outcomes).collect())
     got = {r["team"]: (round(r["rating"], 9), r["rated_matches"], r["last_match_date"])
-           for r in ratings.elo_ratings(outcomes, chunk_size=2).collect()}
+           for r in ratings.elo_ratings(outcomes, window_size=2).collect()}
     assert got == want
+    for size in (2, 100):
+        rows = ratings.rating_history(outcomes, window_size=size).collect()
+        assert {(r["team"], r["edition_id"]): (round(r["rating"], 9), *r[4:]) for r in rows} == history
+        assert all(r["year"] == 1990 + r["edition_id"] for r in rows)
     assert sum(v[0] for v in got.values()) / len(got) == pytest.approx(1500.0)
 
 
+def test_connected_teams(spark):
+    # Made-up matches: a long chain, a pair of its own, and the chain's ends in another window.
+    chain = [(0, f"t{i:02}", f"t{i + 1:02}") for i in range(20)] + [(0, "x", "y"), (1, "t20", "t00"), (1, "x", "t05")]
+    groups = ratings.connected_teams(spark.createDataFrame(chain, "window long, team1 string, team2 string"))
+    got = {(r["window"], r["team"]): r["group"] for r in groups.collect()}
+    assert got == {**{(0, f"t{i:02}"): "t00" for i in range(21)}, (0, "x"): "x", (0, "y"): "x",
+                   (1, "t20"): "t00", (1, "t00"): "t00", (1, "x"): "t05", (1, "t05"): "t05"}
+
+
 @pytest.fixture(scope="module")
 def lay(spark, data_dir):
     root = f"{data_dir}/sf0.01"
