@@ -29,6 +29,7 @@ MOST_MISSED = 1 / 20_000  # of the pairs that are just similar enough, those tha
 TICKS = float(1 << 40)  # times are whole ticks, so that sums do not depend on their order
 SKETCH_BITS = 4
 SPREADS = 5  # pairs whose sketches agree less than expected by so many standard deviations are not compared
+BATCH_BYTES = 1 << 20  # of text that a worker hashes at a time
 SIGNATURE = "id long, n_shingles long, print_a long, print_b long, bands array<long>, sketch array<long>"
 
 
@@ -115,7 +116,7 @@ def most_differing(similarity: float) -> int:
 
 def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, texts in small_batches(batch.column(1)):
+        for start, texts in small_batches(batch.column(1), BATCH_BYTES):
             n = len(texts)
             doc, key, weight = shingle_bags(texts)
             signed = signatures(doc, key, weight, n, REGISTERS).view(np.uint64)
@@ -152,7 +153,7 @@ def similarities(texts: pa.Array, others: pa.Array) -> np.ndarray:
 
 def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, texts in small_batches(batch.column(2)):
+        for start, texts in small_batches(batch.column(2), BATCH_BYTES):
             a, b = (batch.column(k).slice(start, len(texts)) for k in (0, 1))
             similar = similarities(texts, batch.column(3).slice(start, len(texts))) >= least
             yield pa.RecordBatch.from_arrays([a, b, pa.array(similar)], ["a", "b", "similar"])
@@ -217,8 +218,9 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
 
     In each bucket the document that shares buckets with the most others is the hub.
     First every document meets the hub it resembles most, which joins most copies.
-    Then, in buckets that still hold several classes, members outside the largest
-    class meet all members of other classes. Only some do in a pass if there are
+    Then, in buckets that still hold several classes, one member of each meets one of
+    the largest class, other ones in each pass, as long as that joins any. In what
+    stays apart, members outside the largest class meet all members of other classes. Only some do in a pass if there are
     many; as classes merge, few are left for the next one. The joins themselves leave
     out pairs whose sketches differ too much.
     """
@@ -230,7 +232,7 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
              .groupBy("id").agg(F.min(F.struct(apart.alias("apart"), "hub")).alias("best"))
              .select(F.greatest("id", "best.hub").alias("a"), F.least("id", "best.hub").alias("b")).distinct())
     compared = _compared(first, texts, similarity)
-    width = 64
+    width, one_each = 64, 0  # the second counts passes with one member of each class, None after them
     while True:
         classes = stored(connected(compared.where("similar")), "classes")
         members = stored(buckets.join(classes, "id", "left")
@@ -243,6 +245,12 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
         if most is None:
             return classes
         open_members = stored(members.join(mixed, "key"), "open-members")
+        if one_each is not None:
+            pairs = _class_members(open_members, one_each, most_apart).join(compared.select("a", "b"), ["a", "b"], "left_anti")
+            new = _compared(pairs, texts, similarity)
+            compared = stored(compared.unionByName(new), "compared")
+            one_each = None if new.where("similar").isEmpty() else one_each + 1
+            continue
         chance = F.pmod(F.xxhash64("id", F.lit(width)), F.lit(1 << 20)) * F.col("others") < F.lit(width << 20)
         askers = stored(open_members.where(F.col("class_id") != F.col("main")).where(chance)
                         .select("key", F.col("id").alias("asker"), F.col("class_id").alias("own"),
@@ -257,6 +265,16 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
         width *= 64
 
 
+def _class_members(open_members: DataFrame, turn: int, most_apart: int) -> DataFrame:
+    """Pairs (a, b) of one member of each class and one of the largest class in the same bucket."""
+    chosen = (open_members.groupBy("key", "class_id", "main")
+              .agg(F.min_by(F.struct("id", "sketch"), F.xxhash64("id", F.lit(turn))).alias("one")))
+    largest = chosen.where("class_id = main").select("key", F.col("one").alias("other"))
+    return (chosen.where("class_id != main").join(largest, "key")
+            .where(_differing("one.sketch", "other.sketch") <= most_apart)
+            .select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct())
+
+
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      similarity: float = 0.8) -> DataFrame:
     """The documents without near-duplicates: the smallest id of every class, columns unchanged."""

@@ -9,6 +9,7 @@ window grows, so the best earlier cut is the front of a monotone queue.
 from __future__ import annotations
 
 import os
+import string
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,12 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goalline.llm.bpe import Memory, binary_runs, cut_words
+from goalline.llm.bpe import Memory, binary_runs, cut_words, gather
 from goalline.llm.shingles import small_batches
 
 SENTENCE_PENALTY, INSIDE_PENALTY = 8.0, 24.0  # in tokens of padding
+MARKS = string.punctuation.replace("'", "")  # an apostrophe can begin a token such as 's
 INSIDE_STEP = 32  # a sentence can be cut every so many tokens
-BLOCK_TOKENS = 1 << 20  # windows are chosen for so many tokens at a time
+BLOCK_TOKENS = 1 << 18  # windows are chosen for so many tokens at a time
 
 
 class WordTokenizer:
@@ -42,27 +44,40 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known, self.plain = Memory(), Memory()
+        self.known = Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts, each text's end, and the ends of words that close a sentence."""
         codes, distinct, counts = cut_words(texts)
         self.known.clear_if_full()
-        self.plain.clear_if_full()
-        if new := self.known.unknown(distinct):
-            # The tokenizer ignores case and outer white space, but not in marks such as <|endoftext|>.
-            plain = [w.strip(" \t\n\r\x0b\x0c").lower() if w.isascii() and "<|" not in w else w for w in new]
-            if fresh := self.plain.unknown(plain):
-                found = [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
-                sizes = np.fromiter(map(len, found), np.int64, len(found))
-                self.plain.add(fresh, np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes)
-            ids, ends = self.plain.look_up(self.plain.find(plain))
-            self.known.add(new, ids, np.diff(ends, prepend=0))
-        ids, ends = self.known.look_up(self.known.find(distinct)[codes])
+        parts = [*map(word_parts, distinct)]
+        flat = [*chain.from_iterable(parts)]
+        if fresh := self.known.unknown(flat):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.known.add(fresh, np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes)
+        ids, ends = self.known.look_up(self.known.find(flat))
+        of_word = np.concatenate(([0], ends))[np.cumsum([0, *map(len, parts)])]
+        ids, ends = gather(ids, of_word[codes], np.diff(of_word)[codes])
         closing = np.array([w.endswith((".", "!", "?")) for w in distinct], bool)[codes]
         return ids, np.concatenate(([0], ends))[counts[1:]], ends[closing]
 
 
+def word_parts(word: str) -> tuple[str, ...]:
+    """The parts of a word that the tokenizer encodes independently of each other.
+
+    It ignores case and outer white space, but not in marks such as <|endoftext|>,
+    and never joins a letter with a punctuation mark.
+    """
+    if "<|" in word:
+        return (word,)
+    word = word.strip(" \t\n\r\x0b\x0c")
+    if word.isascii():  # elsewhere the tokenizer has rules of its own for letter case
+        word = word.lower()
+    letters = word.rstrip(MARKS)
+    return (letters, word[len(letters):]) if letters != word and letters.isalpha() else (word,)
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)

@@ -68,7 +68,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends_here = solid.copy()
     ends_here[:-1] &= ~solid[1:] | starts_here[1:]
     ends = np.flatnonzero(ends_here) + 1
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(20, int(len(data)).bit_length())
     # A polynomial hash of each word from one running sum over all bytes.
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(int(PRIME), size)[:len(data)], out=sums[1:])
