@@ -227,15 +227,16 @@ def cut_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
 
 
 class Memory:
-    """Ids of strings met before, stored in one array."""
+    """Ids of strings met before, stored in one array; it starts afresh when it holds more than ``limit``."""
 
-    def __init__(self):
+    def __init__(self, limit: int = KNOWN):
+        self.limit = limit
         self.places: dict[str, int] = {}
         self.ids, self.starts = np.empty(0, np.int64), np.zeros(1, np.int64)
 
     def clear_if_full(self) -> None:
-        if len(self.places) > KNOWN:
-            self.__init__()
+        if len(self.places) > self.limit:
+            self.__init__(self.limit)
 
     def unknown(self, strings: list[str]) -> list[str]:
         return [*dict.fromkeys(s for s in strings if s not in self.places)]

@@ -26,6 +26,7 @@ from goalline.llm.shingles import small_batches
 
 SENTENCE_PENALTY, INSIDE_PENALTY = 8.0, 24.0  # in tokens of padding
 MARKS = string.punctuation.replace("'", "")  # an apostrophe can begin a token such as 's
+KNOWN_PARTS = 400_000  # word parts that a worker remembers
 INSIDE_STEP = 32  # a sentence can be cut every so many tokens
 BLOCK_TOKENS = 1 << 18  # windows are chosen for so many tokens at a time
 
@@ -44,7 +45,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known = Memory()
+        self.known = Memory(KNOWN_PARTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts, each text's end, and the ends of words that close a sentence."""
