@@ -28,6 +28,9 @@ REGISTERS = 125
 MOST_MISSED = 1 / 20_000  # of the pairs that are just similar enough, those that may share no band
 TICKS = float(1 << 40)  # times are whole ticks, so that sums do not depend on their order
 SKETCH_BITS = 4
+FINE_REGISTERS, FINE_BITS = 1024, 2  # of the sketches that tell crowded texts apart
+FINE_ROWS = 2048  # texts that get such sketches at a time
+ASKERS = 1024  # members of a bucket that meet all others in one pass
 SPREADS = 5  # pairs whose sketches agree less than expected by so many standard deviations are not compared
 BATCH_BYTES = 1 << 20  # of text that a worker hashes at a time
 SIGNATURE = "id long, n_shingles long, print_a long, print_b long, bands array<long>, sketch array<long>"
@@ -88,7 +91,7 @@ def _scatter_points(out, doc, key, weight, level, horizon) -> None:
         doc, weight, floor, rate, seed, at, end = (x[alive] for x in (doc, weight, floor, rate, seed, at, end))
 
 
-def sketches(signed: np.ndarray) -> np.ndarray:
+def sketches(signed: np.ndarray, kept: int = SKETCH_BITS) -> np.ndarray:
     """The lowest bits of scrambled registers: for each 64 registers, one word of every bit."""
     bits = mix(signed ^ PRIME)
     words = []
@@ -96,24 +99,38 @@ def sketches(signed: np.ndarray) -> np.ndarray:
         part = bits[:, start:start + 64]
         place = np.arange(part.shape[1], dtype=np.uint64)
         words += [(((part >> np.uint64(k)) & np.uint64(1)) << place).sum(axis=1, dtype=np.uint64)
-                  for k in range(SKETCH_BITS)]
+                  for k in range(kept)]
     return np.stack(words, axis=1).view(np.int64)
 
 
-def _differing(one: str, other: str) -> Column:
+def _differing(one: str, other: str, registers: int = REGISTERS, kept: int = SKETCH_BITS) -> Column:
     """In how many registers two sketches differ."""
-    words = -(-REGISTERS // 64)
     return sum((F.bit_count(reduce(Column.bitwiseOR, [F.col(one)[k].bitwiseXOR(F.col(other)[k])
-                                                      for k in range(w * SKETCH_BITS, (w + 1) * SKETCH_BITS)]))
-                for w in range(words)), F.lit(0))
+                                                      for k in range(w * kept, (w + 1) * kept)]))
+                for w in range(-(-registers // 64))), F.lit(0))
 
 
-def most_differing(similarity: float) -> int:
+def most_differing(similarity: float, registers: int = REGISTERS, kept: int = SKETCH_BITS) -> int:
     """The most registers in which sketches of texts of that similarity differ, but for rare accidents."""
-    registers, share = REGISTERS, (1 - similarity) * (1 - 0.5 ** SKETCH_BITS)
+    share = (1 - similarity) * (1 - 0.5 ** kept)
     return int(registers * share + SPREADS * (registers * share * (1 - share)) ** 0.5)
 
 
+def _finely_alike(one: str, other: str, similarity: float) -> Column:
+    return _differing(one, other, FINE_REGISTERS, FINE_BITS) <= most_differing(similarity, FINE_REGISTERS, FINE_BITS)
+
+
+def _sketch_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, texts in small_batches(batch.column(1), BATCH_BYTES):
+            for row in range(0, len(texts), FINE_ROWS):
+                part = texts.slice(row, FINE_ROWS)
+                fine = sketches(signatures(*shingle_bags(part), len(part), FINE_REGISTERS).view(np.uint64), FINE_BITS)
+                ends = pa.array(np.arange(len(part) + 1, dtype=np.int32) * fine.shape[1])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start + row, len(part)),
+                                                  pa.ListArray.from_arrays(ends, pa.array(fine.reshape(-1)))], ["id", "fine"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, texts in small_batches(batch.column(1), BATCH_BYTES):
@@ -195,7 +212,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     weight = stored(shared.groupBy("id").agg(F.sum("n").alias("weight")), "bucket-weights")
     sketch = texts.select(F.col("rep").alias("id"), "sketch")
     buckets = stored(shared.join(weight.join(sketch, "id"), "id").select("key", "id", "weight", "sketch"), "buckets")
-    classes = _resolve(buckets, _paired_texts(docs, buckets, id_col, text_col), similarity)
+    classes = _resolve(buckets, _paired_texts(docs, weight.select("id"), id_col, text_col), similarity)
     named = (usable.select("id", "print_a", "print_b")
              .join(texts.select("print_a", "print_b", "rep"), ["print_a", "print_b"])
              .join(classes.withColumnRenamed("id", "rep"), "rep", "left")
@@ -205,9 +222,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                                            F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
-def _paired_texts(docs: DataFrame, buckets: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _paired_texts(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Texts of the documents that share a bucket; a filter keeps all others from being shuffled."""
-    ids = stored(buckets.select("id").distinct(), "bucket-ids")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     near = bloom.mark(texts, bloom.build(ids, "id"), "id", "near").where("near").drop("near")
     return stored(near.join(ids, "id", "left_semi"), "bucket-texts")
@@ -218,11 +234,12 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
 
     In each bucket the document that shares buckets with the most others is the hub.
     First every document meets the hub it resembles most, which joins most copies.
-    Then, in buckets that still hold several classes, one member of each meets one of
-    the largest class, other ones in each pass, as long as that joins any. In what
-    stays apart, members outside the largest class meet all members of other classes. Only some do in a pass if there are
-    many; as classes merge, few are left for the next one. The joins themselves leave
-    out pairs whose sketches differ too much.
+    Then, in buckets that still hold several classes, members outside the largest class
+    meet all members of other classes. If there are many, one member of each class first
+    meets one of the largest, other ones in each pass, as long as that joins any, and
+    only some meet all others in a pass; as classes merge, few are left for the next one.
+    The joins themselves leave out pairs whose sketches differ too much; those used here
+    have more registers than the first ones, as crowded texts are often nearly similar.
     """
     most_apart = most_differing(similarity)
     hubs = stored(buckets.groupBy("key").agg(F.max(F.struct("weight", -F.col("id"), "sketch")).alias("hub"))
@@ -232,11 +249,19 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
              .groupBy("id").agg(F.min(F.struct(apart.alias("apart"), "hub")).alias("best"))
              .select(F.greatest("id", "best.hub").alias("a"), F.least("id", "best.hub").alias("b")).distinct())
     compared = _compared(first, texts, similarity)
-    width, one_each = 64, 0  # the second counts passes with one member of each class, None after them
+    classes = stored(connected(compared.where("similar")), "classes")
+
+    def merged(new: DataFrame) -> DataFrame | None:
+        """The classes after new comparisons; None if these link nothing."""
+        links = new.where("similar").select("a", "b")
+        if links.isEmpty():
+            return None
+        return stored(connected(links.unionByName(classes.toDF("a", "b"))), "classes")
+
+    fine, width, turn = None, ASKERS, 0
     while True:
-        classes = stored(connected(compared.where("similar")), "classes")
         members = stored(buckets.join(classes, "id", "left")
-                         .select("key", "id", "sketch", F.coalesce("class_id", "id").alias("class_id")), "bucket-classes")
+                         .select("key", "id", F.coalesce("class_id", "id").alias("class_id")), "bucket-classes")
         sizes = members.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"))
         mixed = stored(sizes.groupBy("key").agg(F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"))
                        .select("key", F.col("main.class_id").alias("main"), (F.col("n") - F.col("main.n")).alias("others"))
@@ -244,34 +269,40 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
         most = mixed.agg(F.max("others")).first()[0]
         if most is None:
             return classes
-        open_members = stored(members.join(mixed, "key"), "open-members")
-        if one_each is not None:
-            pairs = _class_members(open_members, one_each, most_apart).join(compared.select("a", "b"), ["a", "b"], "left_anti")
-            new = _compared(pairs, texts, similarity)
-            compared = stored(compared.unionByName(new), "compared")
-            one_each = None if new.where("similar").isEmpty() else one_each + 1
-            continue
+        if fine is None:
+            fine = stored(texts.mapInArrow(_sketch_finely, "id long, fine array<long>"), "fine-sketches")
+        open_members = stored(members.join(mixed, "key").join(fine, "id"), "open-members")
+        if most > width and turn is not None:
+            new = _compared(_class_members(open_members, turn, similarity)
+                            .join(compared.select("a", "b"), ["a", "b"], "left_anti"), texts, similarity)
+            compared = compared.unionByName(new)
+            if (larger := merged(new)) is not None:
+                classes, turn = larger, turn + 1
+                continue
+            turn = None  # the classes are as before, and so are the members in hand
         chance = F.pmod(F.xxhash64("id", F.lit(width)), F.lit(1 << 20)) * F.col("others") < F.lit(width << 20)
-        askers = stored(open_members.where(F.col("class_id") != F.col("main")).where(chance)
-                        .select("key", F.col("id").alias("asker"), F.col("class_id").alias("own"),
-                                F.col("sketch").alias("asker_sketch")), "askers")
+        askers = (open_members.where(F.col("class_id") != F.col("main")).where(chance)
+                  .select("key", F.col("id").alias("asker"), F.col("class_id").alias("own"), F.col("fine").alias("asker_fine")))
         pairs = (open_members.join(askers, "key").where("class_id != own")
-                 .where(_differing("sketch", "asker_sketch") <= most_apart)
+                 .where(_finely_alike("fine", "asker_fine", similarity))
                  .select(F.greatest("id", "asker").alias("a"), F.least("id", "asker").alias("b")).distinct()
                  .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-        compared = stored(compared.unionByName(_compared(pairs, texts, similarity)), "compared")
+        new = _compared(pairs, texts, similarity)
+        compared = compared.unionByName(new)
+        larger = merged(new)
+        classes = classes if larger is None else larger
         if most <= width:
-            return stored(connected(compared.where("similar")), "classes")
+            return classes
         width *= 64
 
 
-def _class_members(open_members: DataFrame, turn: int, most_apart: int) -> DataFrame:
+def _class_members(open_members: DataFrame, turn: int, similarity: float) -> DataFrame:
     """Pairs (a, b) of one member of each class and one of the largest class in the same bucket."""
     chosen = (open_members.groupBy("key", "class_id", "main")
-              .agg(F.min_by(F.struct("id", "sketch"), F.xxhash64("id", F.lit(turn))).alias("one")))
+              .agg(F.min_by(F.struct("id", "fine"), F.xxhash64("id", F.lit(turn))).alias("one")))
     largest = chosen.where("class_id = main").select("key", F.col("one").alias("other"))
     return (chosen.where("class_id != main").join(largest, "key")
-            .where(_differing("one.sketch", "other.sketch") <= most_apart)
+            .where(_finely_alike("one.fine", "other.fine", similarity))
             .select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct())
 
 

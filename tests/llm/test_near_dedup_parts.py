@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from math import comb
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from goalline.llm.components import connected
-from goalline.llm.near_dedup import (REGISTERS, SKETCH_BITS, bands_and_rows, most_differing, near_duplicate_classes,
-                                     similarities)
+from goalline.llm.components import connected, stars
+from goalline.llm.near_dedup import (FINE_BITS, FINE_REGISTERS, REGISTERS, SKETCH_BITS, _sketch_finely, bands_and_rows,
+                                     most_differing, near_duplicate_classes, similarities)
 
 
 def test_components_joined_only_through_a_larger_id(spark):
@@ -55,3 +56,25 @@ def test_pairs_of_low_similarity_are_found(spark):
              for k in range(40) for side in (0, 1)]
     classes = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"), similarity=0.5)
     assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i // 2 * 2 for i in range(80)}
+
+
+def test_crowded_sketches_keep_pairs_that_are_similar_enough():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 5000, 400)
+    texts = []
+    for changes in range(0, 12):  # made up: the same words with ever more of them replaced
+        words = base.copy()
+        words[rng.choice(len(words), changes, replace=False)] = 9999
+        texts.append(" ".join(f"w{w}" for w in words))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["id", "text"])
+    fine = np.array([row for out in _sketch_finely(iter([batch])) for row in out.column(1).to_pylist()]).view(np.uint64)
+    similar = similarities(pa.array(texts[:1] * len(texts)), pa.array(texts)) >= 0.8
+    words = fine.reshape(len(texts), -1, FINE_BITS)
+    differing = np.bitwise_count(np.bitwise_or.reduce(words ^ words[:1], axis=2)).sum(axis=1)
+    assert similar.sum() > 5
+    assert (differing[similar] <= most_differing(0.8, FINE_REGISTERS, FINE_BITS)).all()
+
+
+def test_links_within_a_task_become_stars():
+    u, v = stars(np.array([9, 8, 7, 5, 3]), np.array([8, 7, 6, 4, 3]))
+    assert sorted(zip(u.tolist(), v.tolist(), strict=True)) == [(5, 4), (7, 6), (8, 6), (9, 6)]
