@@ -281,9 +281,11 @@ def _resolve(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFra
                 continue
             turn = None  # the classes are as before, and so are the members in hand
         chance = F.pmod(F.xxhash64("id", F.lit(width)), F.lit(1 << 20)) * F.col("others") < F.lit(width << 20)
-        askers = (open_members.where(F.col("class_id") != F.col("main")).where(chance)
+        asking = open_members.withColumn("asks", (F.col("class_id") != F.col("main")) & chance)
+        askers = (asking.where("asks")
                   .select("key", F.col("id").alias("asker"), F.col("class_id").alias("own"), F.col("fine").alias("asker_fine")))
-        pairs = (open_members.join(askers, "key").where("class_id != own")
+        # Two that both ask would meet twice.
+        pairs = (asking.join(askers, "key").where("class_id != own AND (NOT asks OR id < asker)")
                  .where(_finely_alike("fine", "asker_fine", similarity))
                  .select(F.greatest("id", "asker").alias("a"), F.least("id", "asker").alias("b")).distinct()
                  .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
