@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # Starts of this template's marks, and the control strings of other common ones.
 ESCAPE = r"([<\[])(\\*)(\||/?s>|/?INST\]|/?<?/?SYS>)"
 UNESCAPE = r"([<\[])\\(\\*)(\||/?s>|/?INST\]|/?<?/?SYS>)"
+# In a role, the end of its own mark too.
+ESCAPE_ROLE, UNESCAPE_ROLE = r"(\|)(\\*)(>)", r"(\|)\\(\\*)(>)"
 OPEN, AFTER_ROLE, CLOSE = b"<|", b"|>\n", b"<|end|>\n"
 LEARNED = "assistant"
 
@@ -40,6 +42,7 @@ def assemble(turns: pa.ListArray) -> tuple[pa.Array, pa.Array]:
     offsets = np.asarray(turns.offsets) - turns.offsets[0].as_py()
     flat = turns.flatten()
     role = pc.replace_substring_regex(pc.fill_null(flat.field("role"), ""), ESCAPE, r"\1\\\2\3")
+    role = pc.replace_substring_regex(role, ESCAPE_ROLE, r"\1\\\2\3")
     text = pc.replace_substring_regex(pc.fill_null(flat.field("text"), ""), ESCAPE, r"\1\\\2\3")
     n = len(flat)
     constant = [(np.frombuffer(c, np.uint8), np.zeros(n, np.int64), np.full(n, len(c))) for c in (OPEN, AFTER_ROLE, CLOSE)]
@@ -93,7 +96,7 @@ def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation: an array of role and text."""
     marked = F.filter(F.split(formatted, r"<\|end\|>\n"), lambda part: part != "")
     return F.transform(marked, lambda part: F.struct(
-        unescape(F.regexp_extract(part, r"(?s)^<\|(.*?)\|>\n", 1)).alias("role"),
+        unescape(F.regexp_replace(F.regexp_extract(part, r"(?s)^<\|(.*?)\|>\n", 1), UNESCAPE_ROLE, "$1$2$3")).alias("role"),
         unescape(F.regexp_extract(part, r"(?s)^<\|.*?\|>\n(.*)$", 1)).alias("text")))
 
 

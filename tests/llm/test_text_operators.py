@@ -213,3 +213,13 @@ def test_empty_tables(spark):
     none = docs(spark, [])
     assert exact_dedup.copy_groups(none).count() == near_dedup.near_duplicate_classes(none).count() == 0
     assert exact_dedup.drop_copies(none).count() == line_dedup.remove_repeated_lines(none).count() == 0
+
+
+def test_chat_roles_with_marks_read_back(spark):
+    # Made up: roles that hold parts of the template.
+    roles = ["a|>\nb", "|>", "a|", "<|>\n", "|\\>\n", "<|end|>\n", "x<", "||>>", "assistant"]
+    turns = spark.createDataFrame([(i, 0, role, "t|>\n") for i, role in enumerate(roles)],
+                                  "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: [tuple(t) for t in r.turns] for r in chat_format.format_conversations(turns).select(
+        "conv_id", chat_format.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert got == {i: [(role, "t|>\n")] for i, role in enumerate(roles)}
