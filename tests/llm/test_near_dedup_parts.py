@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 
 from goalline.llm.components import connected, stars
-from goalline.llm.near_dedup import (FINE_BITS, FINE_REGISTERS, REGISTERS, SKETCH_BITS, _sketch_finely, bands_and_rows,
-                                     most_differing, near_duplicate_classes, similarities)
+from goalline.llm.near_dedup import (FINE_BITS, FINE_REGISTERS, REGISTERS, SKETCH_BITS, _asked_pairs, _sketch_finely,
+                                     bands_and_rows, most_differing, near_duplicate_classes, similarities)
 
 
 def test_components_joined_only_through_a_larger_id(spark):
@@ -78,3 +78,11 @@ def test_crowded_sketches_keep_pairs_that_are_similar_enough():
 def test_links_within_a_task_become_stars():
     u, v = stars(np.array([9, 8, 7, 5, 3]), np.array([8, 7, 6, 4, 3]))
     assert sorted(zip(u.tolist(), v.tolist(), strict=True)) == [(5, 4), (7, 6), (8, 6), (9, 6)]
+
+
+def test_members_of_several_common_buckets_meet_once(spark):
+    fine = [0] * (FINE_REGISTERS * FINE_BITS // 64)
+    keys = {1: [10, 20, 30], 2: [20, 30, 40], 3: [10, 20, 30], 4: [40]}
+    rows = [(key, i, i, i > 1, fine, own) for i, own in keys.items() for key in own]
+    members = spark.createDataFrame(rows, "key long, id long, class_id long, asks boolean, fine array<long>, keys array<long>")
+    assert sorted(map(tuple, _asked_pairs(members, 0.8).collect())) == [(2, 1), (3, 1), (3, 2), (4, 2)]
