@@ -152,6 +152,14 @@ def test_packing_keeps_every_token(spark):
     assert max(r.offset + r.length for r in packed) <= 64
 
 
+def test_word_ids_equal_the_library():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for texts in (["The İ|> end, the END. é, É! I'll x", None, " 12, ab\u0301.\n\nжук, H\u0331", ""], ["a<|endoftext|>b <|EndOfText|>, The"]):
+        ids, ends, _ = tokenizer.encode(pa.array(texts))
+        assert [x.tolist() for x in np.split(ids, ends)[:-1]] == \
+            [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_bpe_equals_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
