@@ -160,6 +160,15 @@ def test_word_ids_equal_the_library():
             [tokenizer.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_few_texts_are_encoded_at_once():
+    class Sizes:
+        def encode(self, texts):
+            return sum(map(len, texts.to_pylist())), None, None
+
+    runs = [*packing.encoded_runs(Sizes(), pa.array(["x" * 400_000] * 9))]
+    assert [r[0] for r in runs] == [0, 2, 4, 6, 8] and max(r[1] for r in runs) <= packing.ENCODED_BYTES
+
+
 def test_bpe_equals_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
