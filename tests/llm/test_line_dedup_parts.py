@@ -32,3 +32,21 @@ def test_compared_lines():
     earlier = ["a b c d", "b a", "y", "x", "s r q t"]
     batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(later), pa.array(earlier)], ["print", "later", "earlier"])
     assert [i for b in line_dedup._similar(iter([batch]), 0.8) for i in b.column(0).to_pylist()] == [0, 1]
+
+
+def test_variants_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatch):
+    words = [f"w{i}" for i in range(40)]
+    # Every word also stands in an earlier line of its own, so single words lead to unrelated lines.
+    others = "\n".join(f"{w} a{i} b{i} c{i} d{i} e{i}" for i, w in enumerate(words))
+    variants = [" ".join([*words[:i % 40], f"v{i}", *words[i % 40 + 1:]]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([others, *variants])), "id long, text string")
+    compared, verified = [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    got = sorted(tuple(r) for r in line_dedup.repeated_lines(docs).collect())
+    assert got == [(i, 0) for i in range(2, 61)]
+    assert sum(compared) < 3 * len(variants)
